@@ -73,3 +73,33 @@ def with_running_max_before(
     return joined.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop(
         "_local", "_carry", BUCKET
     )
+
+
+def with_row_number(df: DataFrame, order: Sequence, out: str, buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in ``order`` over the whole table."""
+    ranged = range_buckets(df, order, buckets)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)))
+    sizes = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    carry = sizes.select(
+        BUCKET,
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    joined = local.join(F.broadcast(carry), BUCKET, "left")
+    return joined.withColumn(out, (F.col("_local") + F.col("_before")).cast("bigint")).drop(
+        "_local", "_before", BUCKET
+    )
+
+
+# Up to this many rows, a first-n selection is a top-k sort instead of a full ranking.
+TOP_K_LIMIT = 100_000
+
+
+def first_n(df: DataFrame, order: Sequence, n: int | None, out: str) -> DataFrame:
+    """The first ``n`` rows in ``order`` (all when ``n`` is None or 0), numbered from 1 in ``out``."""
+    if n and n <= TOP_K_LIMIT:
+        top = df.orderBy(*order).limit(int(n))
+        return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranked = with_row_number(df, order, out)
+    return ranked.where(F.col(out) <= F.lit(int(n))) if n else ranked

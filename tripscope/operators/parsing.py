@@ -177,3 +177,31 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "topic_partition", "msg_offset", "publish_time", "raw", "reject_reason"
     )
+
+
+_TIME_BODY = T.StructType(
+    [T.StructField("event_time", T.VariantType()), T.StructField(_CORRUPT, T.StringType())]
+)
+
+
+def event_time_normalization(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """For messages whose body is a JSON object with ``event_time`` as a JSON
+    string: the text, its UTC instant and epoch milliseconds."""
+    value = F.col(value_col)
+    body = F.from_json(value, _TIME_BODY, _STRICT_JSON)
+    staged = messages.withColumn("_body", body).withColumn("_keys", F.json_object_keys(value))
+    staged = staged.withColumn("_t", F.expr("schema_of_variant(`_body`.`event_time`)"))
+    is_object = (
+        value.isNotNull()
+        & ~value.rlike(r"^\s*$")
+        & F.col("_body").isNotNull()
+        & F.col("_body").getField(_CORRUPT).isNull()
+        & F.col("_keys").isNotNull()
+    )
+    text = F.col("_body").getField("event_time").cast("string")
+    kept = staged.where(is_object & (F.col("_t") == F.lit("STRING")))
+    return kept.select(
+        *messages.columns,
+        text.alias("time_text"),
+        normalize_event_time(text).alias("event_time"),
+    ).withColumn("event_millis", F.unix_millis("event_time"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.operators import dead_letters, dedupe, lateness, measures, parsing, reports, windows
+from tripscope.operators import contract, dead_letters, dedupe, lateness, measures, parsing, reports, validation, windows
 from tripscope.session import work_folder
-from tripscope.sources.topic import distinct_messages, read_landed
+from tripscope.sources.topic import distinct_messages, read_landed, read_messages
 
 
 def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,3 +172,26 @@ def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return measures.window_metrics(dedupe.dedupe_trips(topic_trips(spark, folder)), "1 minute")
+
+
+def event_time_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    return parsing.event_time_normalization(read_messages(spark, folder)).select(
+        "topic_partition", "msg_offset", "time_text", "event_time", "event_millis"
+    )
+
+
+def strict_message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return validation.decode_messages(read_messages(spark, folder)).select(
+        "topic_partition", "msg_offset", "decoded", "trip_id", "region_id",
+        "event_time", "fare", "duration", "distance",
+    )
+
+
+def contract_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.validate_contract(read_messages(spark, folder)).select(
+        "topic_partition", "msg_offset", "valid", "violations"
+    )
+
+
+def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.violation_report(contract.validate_contract(read_messages(spark, folder)))
