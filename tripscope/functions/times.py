@@ -61,3 +61,15 @@ def iso_utc_text(ts: Column) -> Column:
     micros = F.unix_micros(ts) - F.unix_seconds(ts) * F.lit(1000000)
     frac = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(whole, frac, F.lit("Z"))
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def interval_seconds(interval: str) -> float:
+    """Seconds in a simple interval text such as ``"5 minutes"`` or ``"1 hour"``."""
+    amount, unit = interval.strip().split()
+    unit = unit.lower().rstrip("s")
+    if unit not in _UNIT_SECONDS:
+        raise ValueError(f"unsupported interval unit in {interval!r}")
+    return float(amount) * _UNIT_SECONDS[unit]

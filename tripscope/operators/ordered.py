@@ -103,3 +103,25 @@ def first_n(df: DataFrame, order: Sequence, n: int | None, out: str) -> DataFram
         return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranked = with_row_number(df, order, out)
     return ranked.where(F.col(out) <= F.lit(int(n))) if n else ranked
+
+
+def with_previous_in_group(
+    df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str, bucket: str = "1 hour"
+) -> DataFrame:
+    """Add ``out``: the ``value`` of the previous row by ``ts`` within each ``keys`` group.
+
+    Rows are sorted within (group, time bucket), so one very long group is
+    spread over many tasks. A bucket's first row takes the last value of the
+    group's previous non-empty bucket from a carry table with one row per
+    group and bucket.
+    """
+    bucketed = df.withColumn("_tb", F.window(ts, bucket).getField("start"))
+    part = [*keys, "_tb"]
+    local = bucketed.withColumn(out, F.lag(value).over(Window.partitionBy(*part).orderBy(ts)))
+    last = bucketed.groupBy(*part).agg(F.max_by(value, ts).alias("_last"))
+    carry = last.select(
+        *part, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_tb")).alias("_carry")
+    )
+    first = F.row_number().over(Window.partitionBy(*part).orderBy(ts)) == 1
+    joined = local.join(carry, part, "left")
+    return joined.withColumn(out, F.when(first, F.col("_carry")).otherwise(F.col(out))).drop("_carry", "_tb")
