@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators import contract, dead_letters, dedupe, lateness, measures, parsing, reports, validation, windows
+from tripscope.operators import batches as batches_op
 from tripscope.session import work_folder
+from tripscope.sources.tables import read_table
 from tripscope.sources.topic import distinct_messages, read_landed, read_messages
 
 
@@ -195,3 +197,11 @@ def contract_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
     return contract.violation_report(contract.validate_contract(read_messages(spark, folder)))
+
+
+def batch_events(spark: SparkSession, folder: str) -> DataFrame:
+    batches = read_table(spark, folder, "trip_batches")
+    return batches_op.unpack_batches(batches).select(
+        "batch_seq", "batch_id", "pos", "batch_size", "trip_id", "region_id",
+        "event_time", "fare", "duration", "distance",
+    )
