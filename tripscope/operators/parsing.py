@@ -14,6 +14,8 @@ complete object is ignored, as the job's JSON reader does.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,3 +207,16 @@ def event_time_normalization(messages: DataFrame, value_col: str = "msg_value")
         text.alias("time_text"),
         normalize_event_time(text).alias("event_time"),
     ).withColumn("event_millis", F.unix_millis("event_time"))
+
+
+def observe_outcomes(parsed: DataFrame, name: str | None = None) -> DataFrame:
+    """Count parse outcomes as observed metrics of the query that consumes ``parsed``.
+
+    Besides reporting (batch: ``Observation``; streaming: query progress), the
+    observation point stops the accepted/rejected filters from being pushed
+    into the parse projection, where they would re-run the JSON parse.
+    """
+    reason = F.col("reject_reason")
+    counts = [F.count(F.lit(1)).alias("messages"), F.count_if(reason.isNull()).alias("accepted")]
+    counts += [F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS]
+    return parsed.observe(name or f"parse_outcomes_{uuid.uuid4().hex[:8]}", *counts)

@@ -9,17 +9,18 @@ from tripscope.operators import contract, dead_letters, dedupe, lateness, measur
 from tripscope.operators import batches as batches_op
 from tripscope.session import work_folder
 from tripscope.sources.tables import read_table
-from tripscope.sources.topic import distinct_messages, read_landed, read_messages
+from tripscope.sources.topic import read_messages
 
 
 def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct topic message, parsed into a typed trip or a reject reason.
 
-    Messages are parsed where they are scanned and deduplicated afterwards: the
-    parse runs in parallel over the input splits, and the dedup aggregate keeps
-    later filters on the outcome from re-running the parse.
+    Copies are removed first, so only the raw messages cross the shuffle and
+    the parse runs once per message in the shuffle's reduce tasks; the
+    outcome counts are observed, which also keeps the split's filters above
+    the parse.
     """
-    return distinct_messages(parsing.parse_trip_messages(read_landed(spark, folder)))
+    return parsing.observe_outcomes(parsing.parse_trip_messages(read_messages(spark, folder)))
 
 
 def topic_trips(spark: SparkSession, folder: str) -> DataFrame:

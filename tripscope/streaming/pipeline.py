@@ -76,11 +76,7 @@ def read_message_stream(
 
 def parse_stream(messages: DataFrame, name: str = "parse_outcomes") -> DataFrame:
     """Parse every message once and count outcomes per micro-batch."""
-    parsed = parsing.parse_trip_messages(messages)
-    reason = F.col("reject_reason")
-    counts = [F.count(F.lit(1)).alias("messages"), F.count_if(reason.isNull()).alias("accepted")]
-    counts += [F.count_if(reason == F.lit(r)).alias(r) for r in parsing.REJECT_REASONS]
-    return parsed.observe(name, *counts)
+    return parsing.observe_outcomes(parsing.parse_trip_messages(messages), name)
 
 
 def trip_metrics(parsed: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
