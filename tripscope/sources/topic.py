@@ -28,3 +28,29 @@ def read_landed(spark: SparkSession, folder: str, table: str = "trip_messages")
 def read_messages(spark: SparkSession, folder: str, table: str = "trip_messages") -> DataFrame:
     """Distinct messages of the landed trip topic."""
     return distinct_messages(read_landed(spark, folder, table))
+
+
+def publish_messages(
+    messages: DataFrame,
+    target: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Write keyed messages (``msg_key``, ``msg_value``) to a topic or a folder.
+
+    ``fmt="kafka"`` sends to topic ``target`` (pass ``kafka.bootstrap.servers``
+    and, for leader-only or all-replica acknowledgement, ``kafka.acks``);
+    any file format writes the messages under ``target``. Rows of one key are
+    written in their given order within a partition, which a keyed topic keeps.
+    """
+    opts = dict(options or {})
+    if fmt == "kafka":
+        (
+            messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+            .write.format("kafka")
+            .option("topic", target)
+            .options(**opts)
+            .save()
+        )
+        return
+    messages.write.mode("overwrite").format(fmt).options(**opts).save(target)
