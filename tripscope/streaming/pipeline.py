@@ -5,7 +5,8 @@
                             → six measures → upsert into the metrics table
 
 Metrics and dead letters are two queries with their own checkpoints; each
-reads the topic from the earliest offset, so a restart of either resumes from
+reads the topic from the earliest offset (a broker delivers every partition
+and offset once; a landed table replayed as a topic must be free of copies), so a restart of either resumes from
 its own committed offsets and state, neither losing nor repeating output.
 
 Windows are emitted once, in append mode, when the watermark passes their
@@ -34,8 +35,6 @@ from tripscope.sources import store
 
 WATERMARK_DELAY = "5 minutes"
 WINDOW_SIZE = "1 minute"
-# Copies of one delivered message share their broker time; keep dedup state this long.
-COPY_HORIZON = "10 minutes"
 
 
 def read_message_stream(
@@ -82,19 +81,19 @@ def parse_stream(messages: DataFrame, name: str = "parse_outcomes") -> DataFrame
 def trip_metrics(parsed: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Windowed region metrics of accepted trips under an event-time watermark.
 
-    A message delivered twice (same partition and offset) counts once; its
-    dedup state expires with the watermark.
+    The source delivers each (partition, offset) once. No row-level late filter
+    runs before the aggregate: a row is dropped only when its whole window has
+    been emitted, so late rows of still-open windows count.
     """
     trips = parsing.accepted_trips(parsed).withWatermark("event_time", delay)
-    unique = trips.dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-    return measures.window_metrics(unique, size)
+    return measures.window_metrics(trips, size)
 
 
 def dead_letter_stream(parsed: DataFrame, component: str = dead_letters.DEFAULT_COMPONENT) -> DataFrame:
-    """Envelopes of rejected messages; no event-time window or lateness applies."""
-    rejected = parsing.rejected_messages(parsed).withWatermark("publish_time", COPY_HORIZON)
-    unique = rejected.dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-    return dead_letters.dead_letter_envelope(unique, component=component).select(
+    """Envelopes of rejected messages; no event-time window or lateness applies,
+    so every rejected message gets its envelope however late it arrives."""
+    rejected = parsing.rejected_messages(parsed)
+    return dead_letters.dead_letter_envelope(rejected, component=component).select(
         "topic_partition", "msg_offset", "reject_reason", "originalMessage", "errorType",
         "timestamp", "processingComponent", "errorReason", "envelope",
     )
@@ -181,10 +180,8 @@ def run_pipeline(
 
 
 def topic_scan(messages: DataFrame) -> DataFrame:
-    """The raw topic, one row per delivered message, nothing parsed."""
-    return messages.withWatermark("publish_time", COPY_HORIZON).dropDuplicatesWithinWatermark(
-        ["topic_partition", "msg_offset"]
-    ).select("topic_partition", "msg_offset", "msg_key", "msg_value", "publish_time")
+    """The raw topic, one row per delivered message, nothing parsed or filtered."""
+    return messages.select("topic_partition", "msg_offset", "msg_key", "msg_value", "publish_time")
 
 
 def dedupe_trip_stream(parsed: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
