@@ -10,7 +10,7 @@ multiple of 0.01 even though its binary double is not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,12 +143,30 @@ def validate_contract(messages: DataFrame, value_col: str = "msg_value") -> Data
 
 
 def violation_report(validated: DataFrame) -> DataFrame:
-    """Messages per violation name and their share of all messages; a null
-    violation counts the valid messages."""
+    """Messages per violation name and their share of all messages, plus a row
+    with a null violation counting the valid messages (present even when 0).
+
+    One pass: each message is exploded into its violation names (a valid one
+    into a single null), and the first name of each message also counts it
+    toward the total. The total is then spread over the small result, one row
+    per violation name.
+    """
     names = F.when(F.col("valid"), F.array(F.lit(None).cast("string"))).otherwise(F.col("violation_list"))
-    exploded = validated.select(F.explode(names).alias("violation"))
-    counts = exploded.groupBy("violation").agg(F.count(F.lit(1)).alias("messages"))
-    total = validated.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "violation", "messages", (F.col("messages") / F.col("_total")).alias("share")
+    exploded = validated.select(F.posexplode(names).alias("pos", "violation"))
+    counts = exploded.groupBy("violation").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("pos") == 0).alias("_firsts")
+    )
+    valid_row = counts.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("violation"),
+        F.lit(0).cast("bigint").alias("messages"),
+        F.lit(0).cast("bigint").alias("_firsts"),
+    )
+    merged = counts.unionByName(valid_row).groupBy("violation").agg(
+        F.sum("messages").alias("messages"), F.sum("_firsts").alias("_firsts")
+    )
+    total = F.sum("_firsts").over(Window.partitionBy())
+    return merged.select(
+        "violation",
+        F.col("messages").cast("bigint").alias("messages"),
+        F.coalesce(F.try_divide(F.col("messages"), total), F.lit(0.0)).alias("share"),
     )

@@ -10,8 +10,13 @@ from tripscope.sources.tables import read_table
 
 def distinct_messages(landed: DataFrame) -> DataFrame:
     """One row per message: a (topic_partition, msg_offset) landed twice is
-    the same message, and its copies are identical, so any copy will do."""
-    return landed.dropDuplicates(["topic_partition", "msg_offset"])
+    the same message, and its copies are identical in every column.
+
+    Deduplicating on all columns plans as a hash aggregate with the columns as
+    keys (map-side partial, one shuffle); picking one copy per position would
+    need ``first`` over a string, which falls back to a sort-based aggregate.
+    """
+    return landed.distinct()
 
 
 def read_landed(spark: SparkSession, folder: str, table: str = "trip_messages") -> DataFrame:
