@@ -115,3 +115,59 @@ def alert_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_groups(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.group_alerts(alert_evaluation(spark, folder))
+
+
+# DuckDB statements of some dashboard series over the ``metric_samples`` table.
+# A series is the metric plus its label map rendered with names ascending;
+# repeated samples of a series at one time count once.
+_SERIES_SQL = """
+SELECT DISTINCT metric,
+  to_json(map_from_entries(list_sort(map_entries(json_transform(labels, '"MAP(VARCHAR, VARCHAR)"'))))) AS labels,
+  ts AT TIME ZONE 'UTC' AS ts, value
+FROM metric_samples
+"""
+
+CONSUMER_LAG_TOTALS_SQL = f"""
+SELECT json_extract_string(labels, '$.instance') AS instance, json_extract_string(labels, '$.topic') AS topic, ts,
+  sum(value) AS lag, count(*) AS partitions, max(value) AS max_partition_lag
+FROM ({_SERIES_SQL}) WHERE metric = 'consumer_lag'
+GROUP BY ALL
+"""
+
+SERVICE_HEALTH_SQL = f"""
+SELECT job, window_start, count(*) FILTER (WHERE state = 1) AS instances_up,
+  count(*) FILTER (WHERE state = 0) AS instances_down
+FROM (
+  SELECT json_extract_string(labels, '$.job') AS job, json_extract_string(labels, '$.instance') AS instance,
+    time_bucket(INTERVAL 1 minute, ts) AS window_start, arg_max(value, ts) AS state
+  FROM ({_SERIES_SQL}) WHERE metric = 'up' GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+_COUNTER_DELTAS_SQL = f"""
+SELECT metric, labels, ts,
+  CASE WHEN value < prev THEN value ELSE value - prev END AS delta
+FROM (
+  SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev
+  FROM ({_SERIES_SQL})
+  WHERE metric LIKE '%\\_total' ESCAPE '\\' OR metric LIKE '%\\_count' ESCAPE '\\'
+     OR metric LIKE '%\\_sum' ESCAPE '\\' OR metric LIKE '%\\_bucket' ESCAPE '\\'
+)
+WHERE prev IS NOT NULL
+"""
+
+COUNTER_INCREASES_SQL = f"""
+SELECT metric, labels, time_bucket(INTERVAL 1 minute, ts) AS window_start, sum(delta) AS increase
+FROM ({_COUNTER_DELTAS_SQL}) GROUP BY ALL
+"""
+
+ERROR_RATIOS_SQL = f"""
+SELECT instance, window_start, errors, total, CASE WHEN total <> 0 THEN errors / total END AS ratio
+FROM (
+  SELECT json_extract_string(labels, '$.instance') AS instance, time_bucket(INTERVAL 5 minute, ts) AS window_start,
+    sum(CASE WHEN starts_with(json_extract_string(labels, '$.status'), '5') THEN delta ELSE 0 END) AS errors,
+    sum(delta) AS total
+  FROM ({_COUNTER_DELTAS_SQL}) WHERE metric = 'http_requests_total' GROUP BY ALL
+)
+"""

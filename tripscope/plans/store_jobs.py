@@ -185,3 +185,12 @@ def stored_vs_recomputed(spark: SparkSession, folder: str) -> DataFrame:
         "region_id", "window_start", status.alias("status"),
         s.tripCount.alias("stored_count"), r.trip_count.alias("recomputed_count"),
     )
+
+
+# DuckDB statement of the store-key job over the ``window_store`` table.
+STORE_KEY_WINDOWS_SQL = r"""
+SELECT store_key,
+  CASE WHEN strpos(store_key, ':') > 0 AND regexp_full_match(regexp_extract(store_key, '[^:]*$'), '-?\d+')
+    THEN COALESCE(TRY_CAST(regexp_extract(store_key, '[^:]*$') AS BIGINT), -1) ELSE -1 END AS window_epoch
+FROM (SELECT DISTINCT store_key FROM window_store)
+"""
