@@ -73,66 +73,48 @@ def _deltas(matched: DataFrame) -> DataFrame:
 
 
 def _measure_values(matched: DataFrame) -> DataFrame:
-    """(alert, group_labels, t, measure_value) for every rule kind."""
-    out = []
-    plain = _expand_to_eval_times(matched.where(F.col("measure").isin("value", "sum")))
-    latest = plain.groupBy("alert", "measure", "metric", "labels", "label_map", "t").agg(
-        F.max_by("value", "ts").alias("v")
-    )
-    out.append(
-        latest.where(F.col("measure") == "value").select(
-            "alert", F.col("labels").alias("group_labels"), "t", F.col("v").alias("measure_value")
-        )
-    )
-    out.append(
-        latest.where(F.col("measure") == "sum")
-        .groupBy("alert", group_labels(["instance"]).alias("group_labels"), "t")
-        .agg(F.sum("v").alias("measure_value"))
+    """(alert, group_labels, t, measure_value) for every rule kind.
+
+    Two paths cover the five measure kinds. Latest-sample measures: the
+    latest sample per series and evaluation time, then summed per group (a
+    ``value`` group is one series, a ``sum`` group an instance). Counter
+    measures: reset-corrected deltas summed per group, time and bucket bound,
+    then per group and time a rate, a 5xx share or a bucket quantile.
+    """
+    measure = F.col("measure")
+    plain = _expand_to_eval_times(matched.where(measure.isin("value", "sum")))
+    latest = plain.groupBy("alert", "measure", "labels", "label_map", "t").agg(F.max_by("value", "ts").alias("v"))
+    plain_group = F.when(measure == "value", F.col("labels")).otherwise(group_labels(["instance"]))
+    plain_values = latest.groupBy("alert", plain_group.alias("group_labels"), "t").agg(
+        F.sum("v").alias("measure_value")
     )
 
-    counters = matched.where(F.col("measure").isin("rate_5m", "p95_5m", "ratio_5xx_5m"))
+    counters = matched.where(measure.isin("rate_5m", "p95_5m", "ratio_5xx_5m"))
     deltas = _expand_to_eval_times(_deltas(counters))
-    out.append(
-        deltas.where(F.col("measure") == "rate_5m")
-        .groupBy("alert", F.col("labels").alias("group_labels"), "t")
-        .agg((F.sum("delta") / F.lit(float(LOOKBACK_SECONDS))).alias("measure_value"))
+    counter_group = (
+        F.when(measure == "rate_5m", F.col("labels"))
+        .when(measure == "p95_5m", group_labels(["endpoint", "instance"]))
+        .otherwise(group_labels(["instance"]))
     )
-    buckets = (
-        deltas.where(F.col("measure") == "p95_5m")
-        .groupBy(
-            "alert",
-            group_labels(["endpoint", "instance"]).alias("group_labels"),
-            "t",
-            le_value(F.col("label_map").getItem("le")).alias("le"),
-        )
-        .agg(F.sum("delta").alias("c"))
-        .where(F.col("le").isNotNull())
-        .groupBy("alert", "group_labels", "t")
-        .agg(F.collect_list(F.struct("le", "c")).alias("b"))
+    le = F.when(measure == "p95_5m", le_value(F.col("label_map").getItem("le")))
+    is_5xx = F.coalesce(F.col("label_map").getItem("status").startswith("5"), F.lit(False))
+    per_bound = deltas.groupBy("alert", "measure", counter_group.alias("group_labels"), "t", le.alias("le")).agg(
+        F.sum("delta").alias("c"),
+        F.sum(F.when(is_5xx, F.col("delta")).otherwise(F.lit(0.0))).alias("e"),
     )
-    out.append(
-        buckets.where(bucket_total(F.col("b")) > 0).select(
-            "alert", "group_labels", "t", quantile_from_buckets(F.col("b"), 0.95).alias("measure_value")
-        )
+    per_group = per_bound.groupBy("alert", "measure", "group_labels", "t").agg(
+        F.sum("c").alias("c"),
+        F.sum("e").alias("e"),
+        F.collect_list(F.when(F.col("le").isNotNull(), F.struct("le", "c"))).alias("b"),
     )
-    is_5xx = F.coalesce(F.col("label_map").getItem("status").startswith("5"), F.lit(False))
-    ratio = (
-        deltas.where(F.col("measure") == "ratio_5xx_5m")
-        .groupBy("alert", group_labels(["instance"]).alias("group_labels"), "t")
-        .agg(
-            F.sum(F.when(is_5xx, F.col("delta")).otherwise(F.lit(0.0))).alias("_err"),
-            F.sum("delta").alias("_all"),
-        )
-        .select(
-            "alert", "group_labels", "t",
-            F.when(F.col("_all") != 0, F.col("_err") / F.col("_all")).alias("measure_value"),
-        )
+    histogram = F.when(bucket_total(F.col("b")) > 0, quantile_from_buckets(F.col("b"), 0.95))
+    counter_value = (
+        F.when(measure == "rate_5m", F.col("c") / F.lit(float(LOOKBACK_SECONDS)))
+        .when(measure == "ratio_5xx_5m", F.when(F.col("c") != 0, F.col("e") / F.col("c")))
+        .otherwise(histogram)
     )
-    out.append(ratio)
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+    counter_values = per_group.select("alert", "group_labels", "t", counter_value.alias("measure_value"))
+    return plain_values.unionByName(counter_values)
 
 
 def _holds(value: F.Column, op: F.Column, threshold: F.Column) -> F.Column:
