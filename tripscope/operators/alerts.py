@@ -82,15 +82,16 @@ def _measure_values(matched: DataFrame) -> DataFrame:
     then per group and time a rate, a 5xx share or a bucket quantile.
     """
     measure = F.col("measure")
-    plain = _expand_to_eval_times(matched.where(measure.isin("value", "sum")))
-    latest = plain.groupBy("alert", "measure", "labels", "label_map", "t").agg(F.max_by("value", "ts").alias("v"))
     plain_group = F.when(measure == "value", F.col("labels")).otherwise(group_labels(["instance"]))
-    plain_values = latest.groupBy("alert", plain_group.alias("group_labels"), "t").agg(
-        F.sum("v").alias("measure_value")
+    plain = _expand_to_eval_times(
+        matched.where(measure.isin("value", "sum")).select(
+            "alert", "labels", "ts", "value", "_first", "_last", plain_group.alias("group_labels")
+        )
     )
+    latest = plain.groupBy("alert", "group_labels", "labels", "t").agg(F.max_by("value", "ts").alias("v"))
+    plain_values = latest.groupBy("alert", "group_labels", "t").agg(F.sum("v").alias("measure_value"))
 
     counters = matched.where(measure.isin("rate_5m", "p95_5m", "ratio_5xx_5m"))
-    deltas = _expand_to_eval_times(_deltas(counters))
     counter_group = (
         F.when(measure == "rate_5m", F.col("labels"))
         .when(measure == "p95_5m", group_labels(["endpoint", "instance"]))
@@ -98,9 +99,15 @@ def _measure_values(matched: DataFrame) -> DataFrame:
     )
     le = F.when(measure == "p95_5m", le_value(F.col("label_map").getItem("le")))
     is_5xx = F.coalesce(F.col("label_map").getItem("status").startswith("5"), F.lit(False))
-    per_bound = deltas.groupBy("alert", "measure", counter_group.alias("group_labels"), "t", le.alias("le")).agg(
-        F.sum("delta").alias("c"),
-        F.sum(F.when(is_5xx, F.col("delta")).otherwise(F.lit(0.0))).alias("e"),
+    # Group keys are rendered once per delta, before the 20-fold expansion.
+    keyed = _deltas(counters).select(
+        "alert", "measure", "ts", "_first", "_last", "delta",
+        counter_group.alias("group_labels"), le.alias("le"),
+        F.when(is_5xx, F.col("delta")).otherwise(F.lit(0.0)).alias("delta_5xx"),
+    )
+    deltas = _expand_to_eval_times(keyed)
+    per_bound = deltas.groupBy("alert", "measure", "group_labels", "t", "le").agg(
+        F.sum("delta").alias("c"), F.sum("delta_5xx").alias("e")
     )
     per_group = per_bound.groupBy("alert", "measure", "group_labels", "t").agg(
         F.sum("c").alias("c"),
@@ -155,9 +162,12 @@ def evaluate_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     in_group = Window.partitionBy("alert", "group_labels").orderBy("t")
     step = F.expr(f"INTERVAL {EVAL_STEP_SECONDS} SECONDS")
     starts = judged.withColumn(
-        "_new", F.coalesce(F.lag("t").over(in_group) != F.col("t") - step, F.lit(True)).cast("int")
-    ).withColumn("_run", F.sum("_new").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = starts.withColumn("run_start", F.min("t").over(Window.partitionBy("alert", "group_labels", "_run")))
+        "_new", F.coalesce(F.lag("t").over(in_group) != F.col("t") - step, F.lit(True))
+    )
+    so_far = in_group.rowsBetween(Window.unboundedPreceding, 0)
+    runs = starts.withColumn(
+        "run_start", F.last(F.when(F.col("_new"), F.col("t")), ignorenulls=True).over(so_far)
+    )
     held = F.unix_seconds("t") - F.unix_seconds("run_start")
     state = F.when(held < F.col("hold_seconds"), F.lit("pending")).otherwise(F.lit("firing"))
     return runs.select(
