@@ -77,4 +77,4 @@ def test_rollup_equals_direct_hourly(spark):
     assert direct.keys() == rolled.keys()
     for key, row in direct.items():
         assert rolled[key]["window_end"] == row["window_end"]
-        assert tuple(rolled[key])[3:] == pytest.approx(tuple(row)[3:])
+        assert tuple(rolled[key]) == tuple(row)

@@ -83,4 +83,4 @@ def test_rollup_matches_hourly(spark, landed):
     rolled = {(r[0], r[1]): r for r in topic_jobs.minute_to_hour_rollup(spark, folder).collect()}
     assert hourly.keys() == rolled.keys()
     for key, row in hourly.items():
-        assert tuple(rolled[key])[3:] == pytest.approx(tuple(row)[3:])
+        assert tuple(rolled[key]) == tuple(row)

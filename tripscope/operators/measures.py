@@ -35,10 +35,31 @@ MEASURE_COLUMNS = [
 ]
 
 
+# Fares and distances are summed as exact decimals at this scale, so a sum does
+# not depend on the order rows meet in (partitioning, retries, roll-ups).
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
 def _zero_if_null(col: Column) -> Column:
     return F.coalesce(col.cast("double"), F.lit(0.0))
 
 
+def non_finite_count(name: str) -> Column:
+    value = F.col(name)
+    return F.count_if(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))))
+
+
+def stable_sum(name: str) -> Column:
+    """Order-independent sum of a double column: summed as an exact decimal and
+    returned as a double. A group holding an infinite or NaN value, which no
+    decimal can hold, keeps the floating-point sum."""
+    value = F.col(name)
+    non_finite = non_finite_count(name)
+    return F.when(non_finite > 0, F.sum(value)).otherwise(
+        F.sum(value.try_cast(EXACT_SUM_TYPE)).cast("double")
+    )
+
+
 def duration_percentile(p: float, duration: str = "duration") -> Column:
     """Exact nearest-rank percentile of the non-null durations; 0.0 if none."""
     return _zero_if_null(F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY `{duration}`)"))
@@ -49,8 +70,8 @@ def trip_measures(percentiles: Sequence[float] = (0.5, 0.95)) -> list[Column]:
     count = F.count(F.lit(1))
     cols = [
         count.alias("trip_count"),
-        _zero_if_null(F.try_divide(F.sum("fare"), count)).alias("avg_fare"),
-        _zero_if_null(F.sum("distance")).alias("total_distance"),
+        _zero_if_null(F.try_divide(stable_sum("fare"), count)).alias("avg_fare"),
+        _zero_if_null(stable_sum("distance")).alias("total_distance"),
         _zero_if_null(F.try_divide(F.sum(F.col("duration").cast("bigint")), count)).alias("avg_duration"),
     ]
     for p in percentiles:

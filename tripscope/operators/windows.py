@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.regions import normalize_region
-from tripscope.operators.measures import MEASURE_COLUMNS, trip_measures
+from tripscope.operators.measures import EXACT_SUM_TYPE, MEASURE_COLUMNS, non_finite_count, stable_sum, trip_measures
 
 
 def assign_windows(trips: DataFrame, size: str = "1 minute") -> DataFrame:
@@ -50,18 +50,29 @@ PARTIAL_COLUMNS = [
     "window_end",
     "trip_count",
     "fare_sum",
+    "fare_float_sum",
+    "fare_non_finite",
     "distance_sum",
+    "distance_float_sum",
+    "distance_non_finite",
     "duration_sum",
     "duration_counts",
 ]
 
 
+def _exact(name: str):
+    return F.sum(F.col(name).try_cast(EXACT_SUM_TYPE))
+
+
 def minute_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
     """Mergeable partial state per clamped region and window.
 
-    Counts and sums add up across windows; durations are kept as
-    ``(value, count)`` pairs so exact percentiles can be taken after merging.
-    The pair list is bounded by the distinct durations of one window.
+    Counts and sums add up across windows. Fares and distances are kept as
+    exact decimal sums (plus a floating-point sum for groups holding infinite
+    values), so merged windows equal directly aggregated ones exactly.
+    Durations are kept as ``(value, count)`` pairs so exact percentiles can be
+    taken after merging; the pair list is bounded by the distinct durations of
+    one window.
     """
     keyed = trips.select(
         normalize_region(F.col("region_id")).alias("region_id"),
@@ -72,26 +83,33 @@ def minute_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
     )
     per_value = keyed.groupBy("region_id", "w", "duration").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("fare").alias("fare_sum"),
-        F.sum("distance").alias("distance_sum"),
+        _exact("fare").alias("fare_sum"),
+        F.sum("fare").alias("fare_float_sum"),
+        non_finite_count("fare").alias("fare_non_finite"),
+        _exact("distance").alias("distance_sum"),
+        F.sum("distance").alias("distance_float_sum"),
+        non_finite_count("distance").alias("distance_non_finite"),
     )
     pair = F.when(F.col("duration").isNotNull(), F.struct(F.col("duration").alias("value"), F.col("n").alias("count")))
-    return per_value.groupBy("region_id", "w").agg(
+    merged = per_value.groupBy("region_id", "w").agg(
         F.sum("n").alias("trip_count"),
         F.sum("fare_sum").alias("fare_sum"),
+        F.sum("fare_float_sum").alias("fare_float_sum"),
+        F.sum("fare_non_finite").alias("fare_non_finite"),
         F.sum("distance_sum").alias("distance_sum"),
+        F.sum("distance_float_sum").alias("distance_float_sum"),
+        F.sum("distance_non_finite").alias("distance_non_finite"),
         F.sum(F.col("duration").cast("bigint") * F.col("n")).alias("duration_sum"),
         F.collect_list(pair).alias("duration_counts"),
-    ).select(
-        "region_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "trip_count",
-        "fare_sum",
-        "distance_sum",
-        "duration_sum",
-        "duration_counts",
     )
+    return merged.select(
+        "region_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *PARTIAL_COLUMNS[3:]
+    )
+
+
+def _merged_sum(name: str):
+    exact = F.sum(f"{name}_sum").cast("double")
+    return F.when(F.sum(f"{name}_non_finite") > 0, F.sum(f"{name}_float_sum")).otherwise(exact)
 
 
 def rollup_partials(partials: DataFrame, size: str = "1 hour", percentiles=(0.5, 0.95)) -> DataFrame:
@@ -106,8 +124,8 @@ def rollup_partials(partials: DataFrame, size: str = "1 hour", percentiles=(0.5,
     key = ["region_id", "_w"]
     sums = coarse.groupBy(*key).agg(
         F.sum("trip_count").alias("trip_count"),
-        F.sum("fare_sum").alias("fare_sum"),
-        F.sum("distance_sum").alias("distance_sum"),
+        _merged_sum("fare").alias("fare_sum"),
+        _merged_sum("distance").alias("distance_sum"),
         F.sum("duration_sum").alias("duration_sum"),
     )
     values = (
@@ -182,7 +200,7 @@ def revenue_by_region(trips: DataFrame) -> DataFrame:
         F.to_date("event_time").alias("day"),
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(stable_sum("fare"), F.lit(0.0)).alias("revenue"),
     )
     by_day = Window.partitionBy("region_id").orderBy("day")
     prev_day = F.lag("day").over(by_day)
