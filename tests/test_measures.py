@@ -78,3 +78,9 @@ def test_rollup_equals_direct_hourly(spark):
     for key, row in direct.items():
         assert rolled[key]["window_end"] == row["window_end"]
         assert tuple(rolled[key]) == tuple(row)
+
+
+def test_p99_column(spark):
+    df = trips(spark, [(1.0, d, 1.0) for d in range(1, 201)])
+    row = measures.window_metrics(df, "1 hour", percentiles=(0.5, 0.95, 0.99)).first()
+    assert (row["p50_duration"], row["p95_duration"], row["p99_duration"]) == (100.0, 190.0, 198.0)

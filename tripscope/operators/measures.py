@@ -84,7 +84,12 @@ def summarize_trips(trips: DataFrame, by: Sequence[Column | str] = ()) -> DataFr
     return trips.groupBy(*by).agg(*trip_measures())
 
 
-def window_metrics(trips: DataFrame, size: str = "1 minute", time_col: str = "event_time") -> DataFrame:
+def window_metrics(
+    trips: DataFrame,
+    size: str = "1 minute",
+    time_col: str = "event_time",
+    percentiles: Sequence[float] = (0.5, 0.95),
+) -> DataFrame:
     """Per clamped region and epoch-aligned, half-open tumbling window.
 
     One row per region and window holding at least one trip. The same code
@@ -94,12 +99,13 @@ def window_metrics(trips: DataFrame, size: str = "1 minute", time_col: str = "ev
     grouped = trips.groupBy(
         normalize_region(F.col("region_id")).alias("region_id"),
         F.window(time_col, size).alias("window"),
-    ).agg(*trip_measures())
+    ).agg(*trip_measures(percentiles))
+    names = MEASURE_COLUMNS[:4] + [f"p{round(p * 100):d}_duration" for p in percentiles]
     return grouped.select(
         "region_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *MEASURE_COLUMNS,
+        *names,
     )
 
 

@@ -48,6 +48,12 @@ def window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return measures.window_metrics(topic_trips(spark, folder), "1 minute")
 
 
+def window_metrics_p99(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute region windows with the six measures plus the exact p99 duration."""
+    trips = topic_trips(spark, folder)
+    return measures.window_metrics(trips, "1 minute", percentiles=(0.5, 0.95, 0.99))
+
+
 def hourly_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return measures.window_metrics(topic_trips(spark, folder), "1 hour")
 

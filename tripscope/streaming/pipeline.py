@@ -151,6 +151,39 @@ class PipelineRun:
         self.dead_letters.awaitTermination()
 
 
+def start_trip_metrics_job(
+    spark: SparkSession,
+    source: str,
+    metrics_table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: Trigger | None = None,
+    run_id: int = 0,
+) -> StreamingQuery:
+    """Read the topic, parse, and upsert closed one-minute region windows."""
+    parsed = parse_stream(read_message_stream(spark, source, fmt, options, max_files_per_trigger), "parse_outcomes")
+    return start_metrics_job(trip_metrics(parsed), metrics_table, checkpoint, trigger, run_id)
+
+
+def start_dead_letter_job(
+    spark: SparkSession,
+    source: str,
+    dead_letter_path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Read the topic, parse, and write an envelope for every rejected message."""
+    parsed = parse_stream(
+        read_message_stream(spark, source, fmt, options, max_files_per_trigger), "dead_letter_parse_outcomes"
+    )
+    return start_file_job(dead_letter_stream(parsed), dead_letter_path, checkpoint, trigger)
+
+
 def run_pipeline(
     spark: SparkSession,
     source: str,
@@ -163,18 +196,13 @@ def run_pipeline(
     trigger: Trigger | None = None,
     run_id: int = 0,
 ) -> PipelineRun:
-    """Start the metrics job and its dead-letter side job on one topic."""
-    metrics_parsed = parse_stream(
-        read_message_stream(spark, source, fmt, options, max_files_per_trigger), "parse_outcomes"
-    )
-    dead_parsed = parse_stream(
-        read_message_stream(spark, source, fmt, options, max_files_per_trigger), "dead_letter_parse_outcomes"
-    )
-    metrics_query = start_metrics_job(
-        trip_metrics(metrics_parsed), metrics_table, f"{checkpoint_root}/metrics", trigger, run_id
+    """Start the metrics job and its dead-letter side job on one topic, each
+    with its own checkpoint under ``checkpoint_root``."""
+    metrics_query = start_trip_metrics_job(
+        spark, source, metrics_table, f"{checkpoint_root}/metrics", fmt, options, max_files_per_trigger, trigger, run_id
     )
-    dead_query = start_file_job(
-        dead_letter_stream(dead_parsed), dead_letter_path, f"{checkpoint_root}/dead_letters", trigger
+    dead_query = start_dead_letter_job(
+        spark, source, dead_letter_path, f"{checkpoint_root}/dead_letters", fmt, options, max_files_per_trigger, trigger
     )
     return PipelineRun(metrics_query, dead_query)
 
