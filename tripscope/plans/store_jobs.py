@@ -134,12 +134,14 @@ def merge_into_snapshot(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge a recomputation into the stored snapshot and write the merged table.
+    """Merge a recomputation of all one-minute windows into the stored snapshot
+    and write the merged table.
 
-    The merged snapshot is a deterministic function of its inputs and is
-    written with overwrite, so retrying the write changes nothing.
+    The merged snapshot is a deterministic function of its inputs (sums are
+    exact) and is written with overwrite, so retrying the write changes nothing.
     """
-    fresh = encode_metrics(backfill(spark, folder))
+    trips = parsing.accepted_trips(parsed_messages(spark, folder))
+    fresh = encode_metrics(measures.window_metrics(trips, "1 minute"))
     merged = merge_into_snapshot(store.read_store(spark, folder), fresh)
     path = work_folder(spark, "store-snapshot")
     merged.write.mode("overwrite").parquet(path)
@@ -162,7 +164,8 @@ def stored_vs_recomputed(spark: SparkSession, folder: str) -> DataFrame:
     stored = windows.groupBy(
         F.col("regionId").alias("region_id"), F.col("windowStart").alias("window_start")
     ).agg(F.max_by(F.struct(*serving.RESPONSE_COLUMNS), "store_key").alias("s"))
-    recomputed = backfill(spark, folder).select(
+    trips = parsing.accepted_trips(parsed_messages(spark, folder))
+    recomputed = measures.window_metrics(trips, "1 minute").select(
         "region_id", "window_start", F.struct(*[F.col(c) for c in measures.MEASURE_COLUMNS]).alias("r")
     )
     joined = stored.join(recomputed, ["region_id", "window_start"], "full_outer")
