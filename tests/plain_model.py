@@ -142,3 +142,77 @@ def window_metrics(trips, seconds=60):
         epoch = int(t["event_time"].replace(tzinfo=UTC).timestamp() // seconds * seconds)
         groups[(clamp(t["region_id"]), dt.datetime.fromtimestamp(epoch, UTC).replace(tzinfo=None))].append(t)
     return {key: measures(g) for key, g in groups.items()}
+
+
+STRICT_TIMES = [
+    (re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"), "%Y-%m-%dT%H:%M:%S.%fZ"),
+    (re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"), "%Y-%m-%dT%H:%M:%SZ"),
+    (re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), "%Y-%m-%d %H:%M:%S"),
+]
+
+
+def strict_time(text):
+    if not isinstance(text, str):
+        return None
+    for pattern, layout in STRICT_TIMES:
+        if pattern.match(text):
+            try:
+                return dt.datetime.strptime(text, layout)
+            except ValueError:
+                return None
+    return None
+
+
+def _strict_number(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str) and NUMERIC.match(v):
+        return float(v.strip())
+    return None
+
+
+def strict_decode(value):
+    """The producers' decoder: standard JSON, then the ingest profile; None if not decoded."""
+    if value is None:
+        return None
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    tid = obj.get("trip_id")
+    if not isinstance(tid, str) or not 1 <= len(tid) <= 50 or not tid.strip():
+        return None
+    numbers = {k: _strict_number(obj.get(k)) for k in ("region_id", "fare", "duration", "distance")}
+    for k in ("region_id", "duration"):
+        v = numbers[k]
+        numbers[k] = int(v) if v is not None and v == math.floor(v) and -2**31 <= v < 2**31 else None
+    when = strict_time(obj.get("event_time"))
+    ok = (
+        numbers["region_id"] is not None and 1 <= numbers["region_id"] <= 100
+        and when is not None
+        and numbers["fare"] is not None and 0 <= numbers["fare"] <= 1000
+        and numbers["duration"] is not None and 60 <= numbers["duration"] <= 7200
+        and numbers["distance"] is not None and 0.1 <= numbers["distance"] <= 200
+    )
+    if not ok:
+        return None
+    return (tid.strip(), numbers["region_id"], when, numbers["fare"], numbers["duration"], numbers["distance"])
+
+
+def time_text(value):
+    """The event_time string of a body the lenient parser reads as an object, else None."""
+    if value is None or WS.match(value):
+        return None
+    decoder = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_no_constants)
+    try:
+        obj, _ = decoder.raw_decode(value.lstrip(" \t\n\r"))
+    except (ValueError, _Bad):
+        return None
+    if not (isinstance(obj, tuple) and obj[0] == "__pairs__"):
+        return None
+    text = dict(obj[1]).get("event_time")
+    return text if isinstance(text, str) else None
