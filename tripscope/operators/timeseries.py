@@ -33,13 +33,16 @@ def prepare_samples(samples: DataFrame) -> DataFrame:
 
     Output: ``metric``, ``labels`` (canonical text), ``label_map``, ``ts``, ``value``.
     """
-    parsed = samples.select(
+    canonical = samples.select(
         "metric",
-        F.from_json("labels", LABEL_MAP).alias("label_map"),
+        canonical_labels(F.from_json("labels", LABEL_MAP)).alias("labels"),
         F.col("ts").cast("timestamp").alias("ts"),
         F.col("value").cast("double").alias("value"),
-    ).withColumn("labels", canonical_labels(F.col("label_map")))
-    return parsed.dropDuplicates(["metric", "labels", "ts"])
+    )
+    # Grouping on the canonical series and time with a fixed-width value buffer
+    # plans as a hash aggregate; the label map is read back from the canonical text.
+    once = canonical.groupBy("metric", "labels", "ts").agg(F.any_value("value").alias("value"))
+    return once.select("metric", F.from_json("labels", LABEL_MAP).alias("label_map"), "labels", "ts", "value")
 
 
 def is_counter(metric: Column) -> Column:
