@@ -171,3 +171,36 @@ FROM (
   FROM ({_COUNTER_DELTAS_SQL}) WHERE metric = 'http_requests_total' GROUP BY ALL
 )
 """
+
+COUNTER_RATES_SQL = f"""
+SELECT metric, labels, time_bucket(INTERVAL 5 minute, ts) AS window_start, sum(delta) / 300.0 AS rate
+FROM ({_COUNTER_DELTAS_SQL}) GROUP BY ALL
+"""
+
+OPERATOR_THROUGHPUT_SQL = f"""
+SELECT operator, window_start, sum(rate) AS records_per_second, count(*) AS series
+FROM (
+  SELECT json_extract_string(labels, '$.operator') AS operator, labels,
+    time_bucket(INTERVAL 5 minute, ts) AS window_start, sum(delta) / 300.0 AS rate
+  FROM ({_COUNTER_DELTAS_SQL}) WHERE metric = 'operator_records_in_total' GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+HEAP_BY_JOB_SQL = f"""
+SELECT metric,
+  CASE WHEN json_extract_string(labels, '$.job') IS NULL THEN '{{}}'
+    ELSE to_json(map(['job'], [json_extract_string(labels, '$.job')])) END AS group_labels,
+  ts, sum(value) AS value, count(*) AS series
+FROM ({_SERIES_SQL}) WHERE metric = 'jvm_memory_used_bytes'
+GROUP BY ALL
+"""
+
+LATEST_UP_SQL = f"""
+SELECT metric, labels, max(ts) AS ts, arg_max(value, ts) AS value
+FROM ({_SERIES_SQL})
+WHERE metric = 'up'
+  AND ts > (SELECT max(ts AT TIME ZONE 'UTC') FROM metric_samples) - INTERVAL 5 minute
+  AND ts <= (SELECT max(ts AT TIME ZONE 'UTC') FROM metric_samples)
+GROUP BY ALL
+"""

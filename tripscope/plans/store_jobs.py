@@ -49,7 +49,8 @@ def region_latest_lookup(spark: SparkSession, folder: str, region: int = DEFAULT
     )
 
 
-def region_stored_windows(spark: SparkSession, folder: str, region: int | None = DEFAULT_REGION) -> DataFrame:
+def region_stored_windows(spark: SparkSession, folder: str, region: int | None = None) -> DataFrame:
+    """Stored windows of one region, or of all regions when ``region`` is None."""
     windows = stored_windows(spark, folder)
     if region is not None:
         windows = windows.where(F.col("store_key").startswith(f"region:{int(region)}:window:"))
