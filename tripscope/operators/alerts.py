@@ -156,12 +156,12 @@ def evaluate_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
         )
     ).crossJoin(F.broadcast(bounds))
     measures = _measure_values(matched)
-    judged = measures.join(F.broadcast(prepared), "alert").where(
+    holding = measures.join(F.broadcast(prepared), "alert").where(
         _holds(F.col("measure_value"), F.col("op"), F.col("threshold"))
     )
     in_group = Window.partitionBy("alert", "group_labels").orderBy("t")
     step = F.expr(f"INTERVAL {EVAL_STEP_SECONDS} SECONDS")
-    starts = judged.withColumn(
+    starts = holding.withColumn(
         "_new", F.coalesce(F.lag("t").over(in_group) != F.col("t") - step, F.lit(True))
     )
     so_far = in_group.rowsBetween(Window.unboundedPreceding, 0)
