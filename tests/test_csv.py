@@ -136,3 +136,19 @@ def test_scan_fails_without_required_column(spark, scratch):
     _write(os.path.join(folder, "x.csv"), "trip_id,region_id,event_time,fare,duration", ["t,1,2025-08-17T06:00:00Z,1,60"])
     with pytest.raises(csv_files.MissingColumnsError):
         csv_files.read_trips_csv(spark, folder)
+
+
+def test_trip_event_cases(spark):
+    rows = [
+        ("f.csv", 2, "trip_001", "1", "2025-08-17T10:30:00.000Z", "25.5", "1800", "12.5"),
+        ("f.csv", 3, "trip_002", "5", "2025-08-17T11:00:00.000Z", "30.0", "2400", "15.0"),
+        ("f.csv", 4, "trip_003", "5", "2025-08-17T11:00:00.000Z", "-5.0", "2400", "15.0"),
+    ]
+    validated = validation.validate_csv_trips(spark.createDataFrame(rows, COLS)).orderBy("line_no").collect()
+    assert validated[0]["valid"] and validated[0]["event_time"] == dt.datetime(2025, 8, 17, 10, 30)
+    assert not validated[2]["valid"] and validated[2]["violations"] == "fare"
+    encoded = encode_trips(spark.createDataFrame([tuple(validated[1])[2:8]], "trip_id string, region_id int, event_time timestamp, fare double, duration int, distance double"))
+    row = encoded.first()
+    assert row["msg_key"] == "5"
+    back = validation.decode_messages(encoded.select("msg_value")).first()
+    assert (back["trip_id"], back["region_id"], back["fare"]) == ("trip_002", 5, 30.0)

@@ -84,3 +84,14 @@ def test_p99_column(spark):
     df = trips(spark, [(1.0, d, 1.0) for d in range(1, 201)])
     row = measures.window_metrics(df, "1 hour", percentiles=(0.5, 0.95, 0.99)).first()
     assert (row["p50_duration"], row["p95_duration"], row["p99_duration"]) == (100.0, 190.0, 198.0)
+
+
+def test_merging_two_partial_states(spark):
+    rows = [
+        ("trip_001", 5, dt.datetime(2025, 8, 17, 6, 0, 5), 10.0, 100, 5.0),
+        ("trip_002", 5, dt.datetime(2025, 8, 17, 6, 30, 5), 20.0, 200, 10.0),
+    ]
+    partials = windows.minute_partials(spark.createDataFrame(rows, TRIP))
+    assert partials.count() == 2
+    merged = windows.rollup_partials(partials, "1 hour").first()
+    assert tuple(merged)[3:] == (2, 15.0, 15.0, 150.0, 100.0, 200.0)

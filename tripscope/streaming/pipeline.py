@@ -212,7 +212,14 @@ def topic_scan(messages: DataFrame) -> DataFrame:
     return messages.select("topic_partition", "msg_offset", "msg_key", "msg_value", "publish_time")
 
 
-def dedupe_trip_stream(parsed: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Accepted trips with repeats of a trip id removed while the watermark keeps them."""
-    trips = parsing.accepted_trips(parsed).withWatermark("event_time", delay)
+def dedupe_trip_stream(parsed: DataFrame, horizon: str = WATERMARK_DELAY) -> DataFrame:
+    """Accepted trips with repeats of a trip id removed.
+
+    A repeat arriving within ``horizon`` of the first copy's arrival is
+    dropped; the dedup state expires with a watermark on arrival time. Keying
+    the watermark on arrival rather than event time matters: the dedup
+    operator discards rows behind its watermark, and a trip that is late by
+    event time must still pass.
+    """
+    trips = parsing.accepted_trips(parsed).withWatermark("publish_time", horizon)
     return trips.dropDuplicatesWithinWatermark(["trip_id"])
