@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.operators.ordered import with_previous_in_group
+from tripscope.session import max_instant, min_instant
 from tripscope.operators.timeseries import (
     LABEL_MAP,
     bucket_total,
@@ -145,16 +146,15 @@ def evaluate_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     pending until it has held for ``hold_seconds``, then firing.
     """
     prepared = prepare_rules(rules)
-    bounds = samples.agg(
-        F.timestamp_seconds(F.ceil(F.unix_seconds(F.min("ts")) / EVAL_STEP_SECONDS) * EVAL_STEP_SECONDS).alias("_first"),
-        F.max("ts").alias("_last"),
-    )
+    first = min_instant(samples, "ts")
+    first = F.timestamp_seconds(F.ceil(F.unix_seconds(first) / EVAL_STEP_SECONDS) * EVAL_STEP_SECONDS)
+    last = max_instant(samples, "ts")
     matched = samples.join(_checked_broadcast(prepared), F.col("metric") == F.col("rule_metric")).where(
         F.forall(
             F.map_entries(F.coalesce(F.col("matchers"), F.create_map().cast(LABEL_MAP))),
             lambda e: F.coalesce(F.try_element_at(F.col("label_map"), e["key"]) == e["value"], F.lit(False)),
         )
-    ).crossJoin(F.broadcast(bounds))
+    ).withColumn("_first", first).withColumn("_last", last)
     measures = _measure_values(matched)
     holding = measures.join(F.broadcast(prepared), "alert").where(
         _holds(F.col("measure_value"), F.col("op"), F.col("threshold"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripscope.functions.times import interval_seconds
 from tripscope.operators.ordered import with_previous_in_group
+from tripscope.session import max_instant
 
 COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
 LABEL_MAP = T.MapType(T.StringType(), T.StringType())
@@ -106,13 +107,8 @@ def latest_series_values(
     ``at`` defaults to the greatest scrape time of the samples.
     """
     chosen = samples.where(F.col("metric") == F.lit(metric)).where(matches(matchers or {}))
-    if at is None:
-        ref = samples.agg(F.max("ts").alias("_at"))
-    else:
-        ref = samples.sparkSession.range(1).select(F.lit(at).cast("timestamp").alias("_at"))
-    ranged = chosen.crossJoin(F.broadcast(ref)).where(
-        (F.col("ts") > F.col("_at") - F.expr(f"INTERVAL {lookback}")) & (F.col("ts") <= F.col("_at"))
-    )
+    until = max_instant(samples, "ts") if at is None else F.lit(at).cast("timestamp")
+    ranged = chosen.where((F.col("ts") > until - F.expr(f"INTERVAL {lookback}")) & (F.col("ts") <= until))
     latest = F.max_by(F.struct("ts", "value"), "ts")
     return ranged.groupBy(*SERIES).agg(latest.alias("_l")).select(
         "metric", "labels", F.col("_l.ts").alias("ts"), F.col("_l.value").alias("value")

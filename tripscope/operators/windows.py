@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.regions import normalize_region
+from tripscope.session import cut_lineage, max_instant
 from tripscope.operators.measures import EXACT_SUM_TYPE, MEASURE_COLUMNS, non_finite_count, stable_sum, trip_measures
 
 
@@ -23,24 +24,21 @@ def closed_window_metrics(
 ) -> DataFrame:
     """Windows a watermark of ``max(event_time) - delay`` has closed, each once.
 
-    The greatest event time rides along in the window aggregate, so the trips
-    are aggregated once; the cut-off is a one-row aggregate of that result,
-    broadcast to the filter.
+    The greatest event time rides along in the window aggregate, which is
+    materialized in the checkpoint folder; the cut-off is then read from that
+    much smaller table instead of a second pass over the trips.
     """
     grouped = trips.groupBy(
         normalize_region(F.col("region_id")).alias("region_id"),
         F.window("event_time", size).alias("window"),
     ).agg(*trip_measures(), F.max("event_time").alias("_max_event"))
-    cutoff = grouped.agg((F.max("_max_event") - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
-    return (
-        grouped.crossJoin(F.broadcast(cutoff))
-        .where(F.col("window.end") <= F.col("_watermark"))
-        .select(
-            "region_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *MEASURE_COLUMNS,
-        )
+    stored = cut_lineage(grouped)
+    watermark = max_instant(stored, "_max_event") - F.expr(f"INTERVAL {delay}")
+    return stored.where(F.col("window.end") <= watermark).select(
+        "region_id",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *MEASURE_COLUMNS,
     )
 
 

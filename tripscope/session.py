@@ -55,3 +55,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     retries start from stored data instead of recomputing the whole lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def max_instant(df: DataFrame, column: str):
+    """The greatest value of a timestamp column as a literal Column (null if none).
+
+    One scalar crosses to the driver, as epoch microseconds, so no time-zone
+    conversion happens on the way back.
+    """
+    from pyspark.sql import functions as F
+
+    micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
+def min_instant(df: DataFrame, column: str):
+    """The least value of a timestamp column as a literal Column (null if none)."""
+    from pyspark.sql import functions as F
+
+    micros = df.agg(F.min(F.unix_micros(F.col(column)))).first()[0]
+    if micros is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(micros)))
