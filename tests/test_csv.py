@@ -152,3 +152,11 @@ def test_trip_event_cases(spark):
     assert row["msg_key"] == "5"
     back = validation.decode_messages(encoded.select("msg_value")).first()
     assert (back["trip_id"], back["region_id"], back["fare"]) == ("trip_002", 5, 30.0)
+
+
+def test_scan_rejects_files_with_another_column_order(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    _write(os.path.join(folder, "a.csv"), "trip_id,region_id,event_time,fare,duration,distance", ["t1,1,2025-08-17T06:00:00Z,1,60,1"])
+    _write(os.path.join(folder, "b.csv"), "region_id,trip_id,event_time,fare,duration,distance", ["2,t2,2025-08-17T06:00:00Z,1,60,1"])
+    with pytest.raises(Exception):
+        csv_files.read_trips_csv(spark, folder).collect()
