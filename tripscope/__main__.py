@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -50,7 +51,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
-    spark = SparkSession.builder.appName(f"tripscope-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tripscope-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables)
     result.write.mode("overwrite").format(args.format).save(args.out)
     return 0
