@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions import encoding
 from tripscope.operators import dead_letters, measures, parsing, serving
-from tripscope.plans.topic_jobs import DEFAULT_REGION, parsed_messages
+from tripscope.plans.topic_jobs import DEFAULT_REGION, parsed_messages, topic_trips
 from tripscope.session import work_folder
 from tripscope.sources import store
 
@@ -90,7 +90,7 @@ def encode_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def metric_store_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    trips = parsing.accepted_trips(parsed_messages(spark, folder))
+    trips = topic_trips(spark, folder)
     return encode_metrics(measures.window_metrics(trips, "1 minute"))
 
 
@@ -141,7 +141,7 @@ def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The merged snapshot is a deterministic function of its inputs (sums are
     exact) and is written with overwrite, so retrying the write changes nothing.
     """
-    trips = parsing.accepted_trips(parsed_messages(spark, folder))
+    trips = topic_trips(spark, folder)
     fresh = encode_metrics(measures.window_metrics(trips, "1 minute"))
     merged = merge_into_snapshot(store.read_store(spark, folder), fresh)
     path = work_folder(spark, "store-snapshot")
@@ -165,7 +165,7 @@ def stored_vs_recomputed(spark: SparkSession, folder: str) -> DataFrame:
     stored = windows.groupBy(
         F.col("regionId").alias("region_id"), F.col("windowStart").alias("window_start")
     ).agg(F.max_by(F.struct(*serving.RESPONSE_COLUMNS), "store_key").alias("s"))
-    trips = parsing.accepted_trips(parsed_messages(spark, folder))
+    trips = topic_trips(spark, folder)
     recomputed = measures.window_metrics(trips, "1 minute").select(
         "region_id", "window_start", F.struct(*[F.col(c) for c in measures.MEASURE_COLUMNS]).alias("r")
     )

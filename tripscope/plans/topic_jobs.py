@@ -9,30 +9,39 @@ from tripscope.operators import contract, dead_letters, dedupe, lateness, measur
 from tripscope.operators import batches as batches_op
 from tripscope.session import work_folder
 from tripscope.sources.tables import read_table
-from tripscope.sources.topic import read_messages
+from tripscope.sources.topic import read_landed, read_messages, spread_small_input
 
 
-def parsed_messages(spark: SparkSession, folder: str) -> DataFrame:
+PARSED_COLUMNS = [
+    "topic_partition", "msg_offset", "publish_time", "raw",
+    "trip_id", "region_id", "event_time", "fare", "duration", "distance", "reject_reason",
+]
+
+
+def parsed_messages(spark: SparkSession, folder: str, keep_raw: bool = True) -> DataFrame:
     """Every distinct topic message, parsed into a typed trip or a reject reason.
 
-    Copies are removed first, so only the raw messages cross the shuffle and
-    the parse runs once per message in the shuffle's reduce tasks; the
-    outcome counts are observed, which also keeps the split's filters above
-    the parse.
+    Messages are parsed where they are scanned, so the parse runs over all
+    input splits in parallel; copies of a landed message parse to identical
+    rows and are removed after. Jobs that need only the typed trips drop the
+    raw text first, so the shuffle carries the small typed columns instead of
+    the message bodies. Parse outcomes are observed before the copies are
+    removed; the observation also keeps filters on the outcome from being
+    pushed into, and re-running, the parse.
     """
-    return parsing.observe_outcomes(parsing.parse_trip_messages(read_messages(spark, folder)))
+    landed = spread_small_input(read_landed(spark, folder))
+    parsed = parsing.observe_outcomes(parsing.parse_trip_messages(landed))
+    columns = PARSED_COLUMNS if keep_raw else [c for c in PARSED_COLUMNS if c != "raw"]
+    return parsed.select(*columns).distinct()
 
 
 def topic_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The trips the streaming job accepts from the topic."""
-    return parsing.accepted_trips(parsed_messages(spark, folder))
+    return parsing.accepted_trips(parsed_messages(spark, folder, keep_raw=False))
 
 
 def parse_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return parsed_messages(spark, folder).select(
-        "topic_partition", "msg_offset", "publish_time", "raw",
-        "trip_id", "region_id", "event_time", "fare", "duration", "distance", "reject_reason",
-    )
+    return parsed_messages(spark, folder).select(*PARSED_COLUMNS)
 
 
 def accepted_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +97,11 @@ def region_key_clamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.parse_outcome_counts(parsed_messages(spark, folder))
+    return reports.parse_outcome_counts(parsed_messages(spark, folder, keep_raw=False))
 
 
 def dead_letter_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dead_letter_rate(parsed_messages(spark, folder))
+    return reports.dead_letter_rate(parsed_messages(spark, folder, keep_raw=False))
 
 
 def closed_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
