@@ -188,7 +188,11 @@ _TIME_BODY = T.StructType(
 
 def event_time_normalization(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """For messages whose body is a JSON object with ``event_time`` as a JSON
-    string: the text, its UTC instant and epoch milliseconds."""
+    string: the text, its UTC instant and epoch milliseconds.
+
+    How many messages carry such a time is observed before the filter, which
+    keeps the filter from being pushed into (and re-running) the parse.
+    """
     value = F.col(value_col)
     body = F.from_json(value, _TIME_BODY, _STRICT_JSON)
     staged = messages.withColumn("_body", body).withColumn("_keys", F.json_object_keys(value))
@@ -201,12 +205,19 @@ def event_time_normalization(messages: DataFrame, value_col: str = "msg_value")
         & F.col("_keys").isNotNull()
     )
     text = F.col("_body").getField("event_time").cast("string")
-    kept = staged.where(is_object & (F.col("_t") == F.lit("STRING")))
-    return kept.select(
+    flagged = staged.select(
         *messages.columns,
+        F.coalesce(is_object & (F.col("_t") == F.lit("STRING")), F.lit(False)).alias("_has_time"),
         text.alias("time_text"),
         normalize_event_time(text).alias("event_time"),
-    ).withColumn("event_millis", F.unix_millis("event_time"))
+    ).observe(
+        f"event_times_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("_has_time").alias("with_time"),
+    )
+    return flagged.where(F.col("_has_time")).drop("_has_time").withColumn(
+        "event_millis", F.unix_millis("event_time")
+    )
 
 
 def observe_outcomes(parsed: DataFrame, name: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tripscope.operators import contract, dead_letters, dedupe, lateness, measur
 from tripscope.operators import batches as batches_op
 from tripscope.session import work_folder
 from tripscope.sources.tables import read_table
-from tripscope.sources.topic import read_landed, read_messages, spread_small_input
+from tripscope.sources.topic import read_landed, spread_small_input
 
 
 PARSED_COLUMNS = [
@@ -192,27 +192,37 @@ def dedup_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return measures.window_metrics(dedupe.dedupe_trips(topic_trips(spark, folder)), "1 minute")
 
 
+def _landed_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed messages, spread over the cores when the input has few splits;
+    jobs parse them where they are scanned and remove copies from their output."""
+    return spread_small_input(read_landed(spark, folder))
+
+
 def event_time_normalization(spark: SparkSession, folder: str) -> DataFrame:
-    return parsing.event_time_normalization(read_messages(spark, folder)).select(
+    return parsing.event_time_normalization(_landed_for_parsing(spark, folder)).select(
         "topic_partition", "msg_offset", "time_text", "event_time", "event_millis"
-    )
+    ).distinct()
 
 
 def strict_message_decode(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.decode_messages(read_messages(spark, folder)).select(
+    return validation.decode_messages(_landed_for_parsing(spark, folder)).select(
         "topic_partition", "msg_offset", "decoded", "trip_id", "region_id",
         "event_time", "fare", "duration", "distance",
-    )
+    ).distinct()
+
+
+def _validated_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return contract.validate_contract(_landed_for_parsing(spark, folder)).select(
+        "topic_partition", "msg_offset", "valid", "violations", "violation_list"
+    ).distinct()
 
 
 def contract_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return contract.validate_contract(read_messages(spark, folder)).select(
-        "topic_partition", "msg_offset", "valid", "violations"
-    )
+    return _validated_contract(spark, folder).select("topic_partition", "msg_offset", "valid", "violations")
 
 
 def contract_violation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return contract.violation_report(contract.validate_contract(read_messages(spark, folder)))
+    return contract.violation_report(_validated_contract(spark, folder))
 
 
 def batch_events(spark: SparkSession, folder: str) -> DataFrame:
