@@ -75,3 +75,16 @@ def test_duplicate_key_keeps_last(spark):
     df = spark.createDataFrame([(0, body)], "msg_offset bigint, msg_value string")
     row = parsing.parse_trip_messages(df).first()
     assert row["reject_reason"] is None and row["region_id"] == 9
+
+
+def test_bad_time_can_take_the_current_time(spark):
+    bodies = [
+        BASE.replace("2025-08-17T10:30:00.000Z", "not a time"),
+        BASE.replace('"event_time": "2025-08-17T10:30:00.000Z", ', ""),
+    ]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "msg_offset bigint, msg_value string")
+    rows = {r["msg_offset"]: r for r in parsing.parse_trip_messages(df, on_bad_time="now").collect()}
+    assert rows[0]["reject_reason"] is None and rows[0]["event_time"] > dt.datetime(2026, 1, 1)
+    assert rows[1]["reject_reason"] == "bad_event_time"
+    with pytest.raises(ValueError):
+        parsing.parse_trip_messages(df, on_bad_time="skip")

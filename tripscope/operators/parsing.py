@@ -63,19 +63,28 @@ def _present(jtype: Column) -> Column:
     return jtype.isNotNull() & (jtype != F.lit("VOID"))
 
 
-def parse_trip_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+def parse_trip_messages(
+    messages: DataFrame, value_col: str = "msg_value", on_bad_time: str = "reject"
+) -> DataFrame:
     """Add ``raw``, the six typed trip columns and ``reject_reason`` to each message.
 
     Typed columns are null for rejected messages. A numeric trip id becomes its
     text; fractional region ids and durations truncate toward zero; ids are
     not trimmed.
 
+    ``on_bad_time="now"`` accepts a present but unreadable event time and
+    stamps the trip with the current time, as the original job did; the
+    default rejects it, since a current time can push the watermark past all
+    historical data. An absent or null time is rejected either way.
+
     The work is staged in successive projections so each costly expression
-    (the JSON parse, each field's JSON type) is computed once per row. Callers
-    that filter on ``reject_reason`` should do so behind an aggregate or
-    exchange (see ``distinct_messages``); a filter pushed straight onto this
-    projection would evaluate the parse twice.
+    (the JSON parse, each field's JSON type) is computed once per row. A
+    filter on ``reject_reason`` placed directly on this result would be pushed
+    into the projection and evaluate the parse a second time; filter above
+    ``observe_outcomes`` instead.
     """
+    if on_bad_time not in ("reject", "now"):
+        raise ValueError("on_bad_time must be 'reject' or 'now'")
     value = F.col(value_col)
     body = F.col("_body")
     staged = messages.withColumn("_body", F.from_json(value, _BODY, _STRICT_JSON)).withColumn(
@@ -97,11 +106,14 @@ def parse_trip_messages(messages: DataFrame, value_col: str = "msg_value") -> Da
         usable = _is_number(jtype[n]) | ((jtype[n] == F.lit("STRING")) & text[n].rlike(NUMERIC_TEXT))
         number_ok.append(~_present(jtype[n]) | usable)
         number_cols.append(F.when(usable, F.trim(text[n]).try_cast("double")).alias(f"_d_{n}"))
+    event_time = normalize_event_time(text["event_time"])
+    if on_bad_time == "now":
+        event_time = F.when(_present(jtype["event_time"]), F.coalesce(event_time, F.current_timestamp()))
     staged = staged.select(
         "*",
         *number_cols,
         F.array(*number_ok).alias("_numbers_ok"),
-        normalize_event_time(text["event_time"]).alias("_event_time"),
+        event_time.alias("_event_time"),
     )
     number = {n: F.col(f"_d_{n}") for n in ("region_id", "fare", "duration", "distance")}
     staged = staged.select(
