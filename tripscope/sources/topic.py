@@ -25,8 +25,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A large landed topic has many splits and is left as it is; a small one in
     a single file would otherwise parse on one core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect) keep the input as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
