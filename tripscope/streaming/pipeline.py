@@ -14,6 +14,10 @@ end; rows behind the watermark whose window is already closed are dropped by
 Spark's state eviction. Each micro-batch is upserted into the metrics table as
 its own version partition, overwritten on retry, so the sink is idempotent.
 
+Spark keeps one watermark for the whole query (the greatest event time seen
+minus the delay), so an idle topic partition does not hold it back and no
+idleness setting is needed.
+
 Parse outcomes are counted per micro-batch with ``observe`` and reported in
 the query progress under ``parse_outcomes``. The ``observe`` node also keeps
 the split's filter from being pushed into the parse, so each message is
