@@ -123,3 +123,15 @@ def test_upsert_snapshot(spark, snapshot):
             assert row["from_new"] and row["store_value"] == fresh[key]
         else:
             assert not row["from_new"] and row["store_value"] == current[key]["store_value"]
+
+
+def test_encoding_decodes_back_exactly(spark, data_dir):
+    from tripscope.operators import serving
+    from tripscope.plans import topic_jobs
+
+    folder = f"{data_dir}/sf0.01"
+    metrics = topic_jobs.window_metrics(spark, folder)
+    decoded = serving.decode_values(store_jobs.encode_metrics(metrics)).where("decoded")
+    back = decoded.select(*[c for c in serving.RESPONSE_COLUMNS])
+    assert back.count() == metrics.count()
+    assert back.exceptAll(metrics).count() == 0
