@@ -5,7 +5,6 @@ import json
 import math
 from collections import defaultdict
 
-import pytest
 
 from tripscope.plans import monitoring_jobs
 

@@ -1,6 +1,5 @@
 """Histogram quantiles on the landed samples against a plain-Python computation."""
 
-import datetime as dt
 import json
 from collections import defaultdict
 
