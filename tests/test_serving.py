@@ -109,3 +109,14 @@ def test_metrics_table_upsert_keeps_newest_version(spark, scratch):
     got = {r["region_id"]: r["trip_count"] for r in store.read_metrics(spark, path).collect()}
     assert got == {1: 7, 2: 5}
     assert store.read_metrics(spark, path, region_id=2).count() == 1
+
+
+def test_latest_windows_of_metrics_table(spark, scratch):
+    cols = "region_id int, window_start timestamp, window_end timestamp, trip_count bigint, avg_fare double, total_distance double, avg_duration double, p50_duration double, p95_duration double"
+    rows = [(r, T + dt.timedelta(minutes=m), T + dt.timedelta(minutes=m + 1), m + 1, 1.0, 1.0, 1.0, 1.0, 1.0) for r in (1, 2) for m in range(3)]
+    path = f"{scratch}/metrics"
+    store.upsert_metrics(spark.createDataFrame(rows, cols), path, 0)
+    latest = {r["region_id"]: r["trip_count"] for r in store.latest_windows(store.read_metrics(spark, path)).collect()}
+    assert latest == {1: 3, 2: 3}
+    one = store.latest_windows(store.read_metrics(spark, path, region_id=2), region_id=2).collect()
+    assert len(one) == 1 and one[0]["window_start"] == T + dt.timedelta(minutes=2)
