@@ -180,12 +180,29 @@ def start_dead_letter_job(
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     trigger: Trigger | None = None,
+    sink_fmt: str = "parquet",
+    sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Read the topic, parse, and write an envelope for every rejected message."""
+    """Read the topic, parse, and write an envelope for every rejected message.
+
+    With ``sink_fmt="kafka"``, ``dead_letter_path`` names the dead-letter topic
+    and the envelope is sent as both key and value (at least once); any file
+    format writes the envelope rows under ``dead_letter_path`` exactly once.
+    """
     parsed = parse_stream(
         read_message_stream(spark, source, fmt, options, max_files_per_trigger), "dead_letter_parse_outcomes"
     )
-    return start_file_job(dead_letter_stream(parsed), dead_letter_path, checkpoint, trigger)
+    envelopes = dead_letter_stream(parsed)
+    if sink_fmt == "kafka":
+        writer = (
+            envelopes.select(F.col("envelope").alias("key"), F.col("envelope").alias("value"))
+            .writeStream.format("kafka")
+            .option("topic", dead_letter_path)
+            .option("checkpointLocation", checkpoint)
+            .options(**(sink_options or {}))
+        )
+        return (trigger or Trigger()).apply(writer).start()
+    return start_file_job(envelopes, dead_letter_path, checkpoint, trigger, sink_fmt)
 
 
 def run_pipeline(
