@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    result.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
     return 0
 
 

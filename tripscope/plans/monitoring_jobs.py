@@ -109,7 +109,7 @@ def alert_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate the rules table over the samples and store the alert states."""
     states = alerts.evaluate_alerts(samples(spark, folder), read_table(spark, folder, "alert_rules"))
     path = work_folder(spark, "alert-states")
-    states.write.mode("overwrite").parquet(path)
+    states.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -108,9 +108,10 @@ def backfill(spark: SparkSession, folder: str, table: str | None = None, dead_le
     parsed = parsed_messages(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         metrics = measures.window_metrics(parsing.accepted_trips(parsed), "1 minute")
-        store.upsert_metrics(metrics, table, store.next_version(spark, table))
+        version = store.next_version(spark, table)
+        store.upsert_metrics(metrics, table, version)
         envelopes = dead_letters.dead_letter_envelope(parsing.rejected_messages(parsed))
-        envelopes.write.mode("overwrite").parquet(dead_letter_path)
+        envelopes.write.parquet(f"{dead_letter_path}/version={version}")
     finally:
         parsed.unpersist()
     return store.read_metrics(spark, table)
@@ -139,13 +140,13 @@ def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     and write the merged table.
 
     The merged snapshot is a deterministic function of its inputs (sums are
-    exact) and is written with overwrite, so retrying the write changes nothing.
+    exact), so a retried write produces the same table.
     """
     trips = topic_trips(spark, folder)
     fresh = encode_metrics(measures.window_metrics(trips, "1 minute"))
     merged = merge_into_snapshot(store.read_store(spark, folder), fresh)
     path = work_folder(spark, "store-snapshot")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -138,7 +138,7 @@ def minute_to_hour_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_partials(partials: DataFrame, path: str) -> DataFrame:
     """Write partial window states as Parquet and read them back."""
-    partials.write.mode("overwrite").parquet(path)
+    partials.write.parquet(path)
     return partials.sparkSession.read.parquet(path)
 
 

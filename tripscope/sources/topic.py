@@ -57,12 +57,14 @@ def publish_messages(
     target: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write keyed messages (``msg_key``, ``msg_value``) to a topic or a folder.
 
     ``fmt="kafka"`` sends to topic ``target`` (pass ``kafka.bootstrap.servers``
     and, for leader-only or all-replica acknowledgement, ``kafka.acks``);
-    any file format writes the messages under ``target``. Rows of one key are
+    any file format writes the messages under ``target`` (an existing folder is
+    an error unless ``mode`` says otherwise). Rows of one key are
     written in their given order within a partition, which a keyed topic keeps.
     """
     opts = dict(options or {})
@@ -75,4 +77,4 @@ def publish_messages(
             .save()
         )
         return
-    messages.write.mode("overwrite").format(fmt).options(**opts).save(target)
+    messages.write.mode(mode).format(fmt).options(**opts).save(target)
