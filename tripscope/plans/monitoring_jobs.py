@@ -15,22 +15,26 @@ QUANTILES = (0.5, 0.95, 0.99)
 
 
 def samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Scraped samples with canonical label sets, repeated samples removed."""
     return timeseries.prepare_samples(read_table(spark, folder, "metric_samples"))
 
 
 def latest_series_values(
     spark: SparkSession, folder: str, metric: str = "up", matchers=None, at=None
 ) -> DataFrame:
+    """The latest sample of each matching series within five minutes of ``at``."""
     return timeseries.latest_series_values(samples(spark, folder), metric, matchers or {}, at)
 
 
 def counter_increase(spark: SparkSession, folder: str, range_: str = "1 minute") -> DataFrame:
+    """Reset-corrected counter growth per series and window."""
     return timeseries.counter_increase(samples(spark, folder), range_).select(
         "metric", "labels", "window_start", "increase"
     )
 
 
 def counter_rate(spark: SparkSession, folder: str, range_: str = "5 minutes", step: str | None = None) -> DataFrame:
+    """Per-second counter rate per series over sliding windows."""
     return timeseries.counter_rate(samples(spark, folder), range_, step).select(
         "metric", "labels", "window_start", "rate"
     )
@@ -39,12 +43,14 @@ def counter_rate(spark: SparkSession, folder: str, range_: str = "5 minutes", st
 def series_sum_by_label(
     spark: SparkSession, folder: str, metric: str = "jvm_memory_used_bytes", by=("job",)
 ) -> DataFrame:
+    """A metric summed across series at each scrape time, per combination of labels."""
     return timeseries.sum_by(samples(spark, folder), metric, list(by))
 
 
 def histogram_quantile(
     spark: SparkSession, folder: str, metric: str = "http_request_duration_seconds_bucket", size: str = "5 minutes"
 ) -> DataFrame:
+    """p50, p95 and p99 from latency histogram increases per series group and window."""
     wide = timeseries.histogram_quantiles(samples(spark, folder), metric, QUANTILES, size)
     rows = F.array(*[F.struct(F.lit(q).alias("q"), F.col(f"q{i}").alias("value")) for i, q in enumerate(QUANTILES)])
     return wide.select("group_labels", "window_start", F.explode(rows).alias("r")).select(
@@ -53,12 +59,14 @@ def histogram_quantile(
 
 
 def error_ratio(spark: SparkSession, folder: str, size: str = "5 minutes") -> DataFrame:
+    """Share of 5xx responses among all API responses per instance and window."""
     return timeseries.error_ratio(samples(spark, folder), size).select(
         "instance", "window_start", "errors", "total", "ratio"
     )
 
 
 def consumer_lag_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer lag summed over partitions per broker instance, topic and scrape."""
     lag = samples(spark, folder).where(F.col("metric") == "consumer_lag")
     return lag.groupBy(
         timeseries.label("instance").alias("instance"), timeseries.label("topic").alias("topic"), "ts"
@@ -70,6 +78,7 @@ def consumer_lag_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operator_throughput(spark: SparkSession, folder: str, range_: str = "5 minutes") -> DataFrame:
+    """Records per second per streaming operator, summed over subtasks and instances."""
     records = samples(spark, folder).where(F.col("metric") == "operator_records_in_total")
     deltas = timeseries.counter_deltas(records)
     per_series = deltas.groupBy(
@@ -82,6 +91,7 @@ def operator_throughput(spark: SparkSession, folder: str, range_: str = "5 minut
 
 
 def api_latency_quantiles(spark: SparkSession, folder: str, size: str = "5 minutes") -> DataFrame:
+    """API latency p50, p95 and p99 per endpoint across instances, per five minutes."""
     wide = timeseries.histogram_quantiles(
         samples(spark, folder), "http_request_duration_seconds_bucket", QUANTILES, size, by=["endpoint"]
     )
@@ -93,6 +103,7 @@ def api_latency_quantiles(spark: SparkSession, folder: str, size: str = "5 minut
 
 
 def service_health_overview(spark: SparkSession, folder: str, size: str = "1 minute") -> DataFrame:
+    """Per job and minute, how many scraped instances were up and how many down."""
     up = samples(spark, folder).where(F.col("metric") == "up")
     latest = up.groupBy(
         timeseries.label("job").alias("job"),
@@ -114,6 +125,7 @@ def alert_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Firing alerts grouped by alert and service, as notifications are."""
     return alerts.group_alerts(alert_evaluation(spark, folder))
 
 

@@ -17,15 +17,18 @@ MEASURE_TOLERANCE = 1e-9
 
 
 def stored_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Current, decodable values of well-formed window keys in the snapshot."""
     return serving.stored_windows(store.current_values(store.read_store(spark, folder)))
 
 
 def decode_stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key's current value decoded to the typed response row."""
     current = store.current_values(store.read_store(spark, folder))
     return serving.decode_values(current).select("store_key", "decoded", *serving.RESPONSE_COLUMNS)
 
 
 def store_key_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The window start encoded in each store key, or -1."""
     keys = store.read_store(spark, folder).select("store_key").distinct()
     return keys.select("store_key", encoding.window_from_key(F.col("store_key")).alias("window_epoch"))
 
@@ -58,22 +61,27 @@ def region_stored_windows(spark: SparkSession, folder: str, region: int | None =
 
 
 def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the stored window whose key has the greatest window number."""
     return serving.latest_metrics(stored_windows(spark, folder))
 
 
 def top_regions(spark: SparkSession, folder: str, metric: str = "tripCount", k: int = 10, at=None) -> DataFrame:
+    """Top regions of one stored window by trip count, average fare or total distance."""
     return serving.top_regions(stored_windows(spark, folder), metric, k, at)
 
 
 def region_timeline(spark: SparkSession, folder: str, region: int = DEFAULT_REGION, hours: float = 1, as_of=None) -> DataFrame:
+    """A region's stored windows over the last hours before ``as_of``, in time order."""
     return serving.region_timeline(stored_windows(spark, folder), region, hours, as_of)
 
 
 def window_before_latest(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
+    """Per region, the stored window ``offset`` places before the latest."""
     return serving.window_before_latest(stored_windows(spark, folder), offset)
 
 
 def retain_metrics(spark: SparkSession, folder: str, ttl: str = "1 hour", as_of=None) -> DataFrame:
+    """Stored windows ending within a time-to-live before ``as_of``."""
     return serving.retain_metrics(stored_windows(spark, folder), ttl, as_of)
 
 
@@ -90,6 +98,7 @@ def encode_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def metric_store_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Window results encoded as store keys and camelCase JSON values."""
     trips = topic_trips(spark, folder)
     return encode_metrics(measures.window_metrics(trips, "1 minute"))
 
@@ -118,6 +127,7 @@ def backfill(spark: SparkSession, folder: str, table: str | None = None, dead_le
 
 
 def trip_metrics_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute all one-minute region windows from the landed topic and store them."""
     return backfill(spark, folder)
 
 
