@@ -7,7 +7,7 @@ from tests import plain_model
 from tripscope.plans import topic_jobs
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def landed(request, spark, data_dir):
     folder = f"{data_dir}/{request.param}"
     rows = spark.read.parquet(f"{folder}/trip_messages.parquet").select(
