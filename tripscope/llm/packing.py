@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,13 @@ def load_tokenizer(path: str):
     return _loaded[path]
 
 
+_id = attrgetter("id")
+
+
+def _packed(ids) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class WordTokens(dict):
     """Token ids by word, for a BPE tokenizer with word ends that lowers case and
     drops white space.
@@ -63,19 +71,22 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        latin = ord(max(word, default=" ")) < LATIN_END
-        if latin and len(word) > 1 and word[-1] in ".," and word[-2].lower().isalpha():
+        if word.isalpha() and (lower := word.lower()).isascii():
+            found = _packed(map(_id, self.model.tokenize(lower)))
+        elif ord(max(word, default=" ")) >= LATIN_END:
+            found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif word.isalpha() and lower.isalpha():
+            found = _packed(map(_id, self.model.tokenize(lower.translate(self.bytes))))
+        elif len(word) > 1 and word[-1] in ".," and word[-2].lower().isalpha():
             found = self[word[:-1]] + self[word[-1]]
-        elif latin and word.isalpha() and (lower := word.lower()).isalpha():
-            found = array("I", [t.id for t in self.model.tokenize(lower.translate(self.bytes))]).tobytes()
         else:
-            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers in the machine's (little-endian) order."""
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def tokenized_pieces(
