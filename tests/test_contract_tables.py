@@ -77,7 +77,10 @@ def violations(value):
     if reason in ("empty", "malformed_json"):
         return "_json"
     decoder = json.JSONDecoder(parse_float=Decimal)
-    body, _ = decoder.raw_decode(value.lstrip(" \t\n\r"))
+    text = value.strip(" \t\n\r")
+    body, end = decoder.raw_decode(text)
+    if end != len(text):
+        return "_json"
     names = set()
     if any(k not in REQUIRED + OPTIONAL for k in body):
         names.add("_extra")

@@ -4,51 +4,54 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tripscope.functions.numbers import shortest_double_text
 from tripscope.functions.times import parse_event_time_strict
 from tripscope.operators import validation
+from tripscope.plans import csv_jobs
 from tripscope.plans.csv_jobs import encode_trips
 from tripscope.sources import csv_files
 
 COLS = "file_name string, line_no bigint, trip_id string, region_id string, event_time string, fare string, duration string, distance string"
 
-# Rows shaped like a malformed export, made up for the test.
-MALFORMED = [
-    ("trip_001", "1", "2025-08-17T06:00:00.000Z", "25.5", "1800", "12.5", ""),
-    ("trip_002", "INVALID", "2025-08-17T06:00:00Z", "20", "600", "5", "region_id"),
-    ("trip_003", "2", "not-a-time", "20", "600", "5", "event_time"),
-    ("trip_004", "2", "2025-08-17T06:00:00Z", "$20", "600", "5", "fare"),
-    ("trip_005", "2", "2025-08-17T06:00:00Z", "20", "1h", "5", "duration"),
-    ("trip_006", "2", "2025-08-17T06:00:00Z", "20", "600", "12,50", "distance"),
-    ("odd id", "3", "2025-08-17 06:00:00", "20", "600", "5", ""),
-    ("trip_008", None, "2025-08-17T06:00:00Z", "20", "600", "5", "region_id"),
-    ("trip_009", "2", None, "20", "600", "5", "event_time"),
-    ("trip_010", "2", "2025-08-17T06:00:00Z", None, "600", "5", "fare"),
-    ("trip_011", "-1", "2025-08-17T06:00:00Z", "20", "600", "5", "region_id"),
-    ("trip_012", "999", "2025-08-17T06:00:00Z", "20", "600", "5", "region_id"),
-    ("trip_013", "2", "2025-08-17T06:00:00Z", "-5.0", "600", "5", "fare"),
-    ("trip_014", "2", "2025-08-17T06:00:00Z", "20", "-600", "-5", "distance,duration"),
-    ("   ", " 5.7 ", "2025-08-17T06:00:00+00:00", "1000", "7200", "200", "event_time,trip_id"),
-    ("x" * 51, "100", "2025-08-17T06:00:00.123456Z", "0", "60", "0.1", "trip_id"),
-    (None, "5", "2025-08-17T06:00:00Z", "1", "60", "1", "trip_id"),
+# A valid row made up for the test; each case changes some fields of it.
+VALID = {"trip_id": "ride-77", "region_id": "64", "event_time": "2026-03-05 21:04:09", "fare": "8.4", "duration": "733", "distance": "2.25"}
+PROFILE_CASES = [
+    ({}, ""),
+    ({"region_id": "1", "fare": "0", "duration": "60", "distance": "0.1"}, ""),
+    ({"region_id": "100", "fare": "1000", "duration": "7200", "distance": "200"}, ""),
+    ({"region_id": " 5.7 "}, ""),
+    ({"trip_id": " ride 78 "}, ""),
+    ({"trip_id": None}, "trip_id"),
+    ({"trip_id": "\u2003 "}, "trip_id"),
+    ({"trip_id": "r" * 51}, "trip_id"),
+    ({"region_id": "0"}, "region_id"),
+    ({"region_id": "north"}, "region_id"),
+    ({"event_time": "2026-03-05T21:04:09+00:00"}, "event_time"),
+    ({"event_time": None}, "event_time"),
+    ({"fare": "1000.01"}, "fare"),
+    ({"fare": "8.4 EUR"}, "fare"),
+    ({"duration": "7201"}, "duration"),
+    ({"duration": None}, "duration"),
+    ({"distance": "0.09", "fare": "-0.5"}, "distance,fare"),
 ]
 
 
+def _profile_rows(spark):
+    rows = [("f.csv", i, *{**VALID, **change}.values()) for i, (change, _) in enumerate(PROFILE_CASES)]
+    return spark.createDataFrame(rows, COLS)
+
+
 def test_validation_outcomes(spark):
-    rows = [("f.csv", i + 2, *r[:6]) for i, r in enumerate(MALFORMED)]
-    out = validation.validate_csv_trips(spark.createDataFrame(rows, COLS)).orderBy("line_no").collect()
-    for row, case in zip(out, MALFORMED):
-        assert row["violations"] == case[6], case
-        assert row["valid"] == (case[6] == "")
-    assert out[14]["region_id"] == 5 and out[14]["trip_id"] == ""
-    assert sum(r["valid"] for r in out) == 2
+    found = validation.validate_csv_trips(_profile_rows(spark)).orderBy("line_no").collect()
+    for row, (change, violations) in zip(found, PROFILE_CASES, strict=True):
+        assert (row["violations"], row["valid"]) == (violations, violations == ""), change
+    assert found[3]["region_id"] == 5 and found[4]["trip_id"] == "ride 78"
 
 
 def test_coerce_drops_failed_casts(spark):
-    rows = [("f.csv", i + 2, *r[:6]) for i, r in enumerate(MALFORMED)]
-    kept = validation.coerced_rows(spark.createDataFrame(rows, COLS))
-    lines = sorted(r["line_no"] for r in kept.collect())
-    assert 3 not in lines and 5 not in lines and 2 in lines and 4 in lines
-    assert kept.where(F.col("line_no") == 16).first()["region_id"] == 5
+    kept = {r["line_no"]: r for r in validation.coerced_rows(_profile_rows(spark)).collect()}
+    assert not kept.keys() & {9, 13} and {0, 8, 12, 14} <= kept.keys()
+    assert kept[3]["region_id"] == 5
 
 
 def test_strict_time_formats(spark):
@@ -72,17 +75,17 @@ def test_strict_time_formats(spark):
 def test_encoding_round_trips_through_strict_decoder(spark):
     trips = spark.createDataFrame(
         [
-            ("trip_002", 2, dt.datetime(2025, 8, 17, 11, 0), 30.0, 2400, 15.0),
+            ("ride-9", 88, dt.datetime(2026, 3, 6, 4, 30), 12.0, 1215, 0.00012345678901234567 + 9),
             ('trip_"q",ü', 5, dt.datetime(2025, 8, 17, 11, 0, 0, 120), 0.1, 60, 199.9),
         ],
         "trip_id string, region_id int, event_time timestamp, fare double, duration int, distance double",
     )
     encoded = encode_trips(trips)
     rows = encoded.collect()
-    assert rows[0]["msg_key"] == "2"
+    assert rows[0]["msg_key"] == "88"
     assert rows[0]["msg_value"] == (
-        '{"trip_id": "trip_002", "region_id": 2, "event_time": "2025-08-17T11:00:00Z", '
-        '"fare": 30.0, "duration": 2400, "distance": 15.0}'
+        '{"trip_id": "ride-9", "region_id": 88, "event_time": "2026-03-06T04:30:00Z", '
+        '"fare": 12.0, "duration": 1215, "distance": 9.000123456789012}'
     )
     decoded = validation.decode_messages(encoded.select(F.col("msg_value"))).collect()
     for original, back in zip(trips.collect(), decoded):
@@ -138,20 +141,39 @@ def test_scan_fails_without_required_column(spark, scratch):
         csv_files.read_trips_csv(spark, folder)
 
 
-def test_trip_event_cases(spark):
-    rows = [
-        ("f.csv", 2, "trip_001", "1", "2025-08-17T10:30:00.000Z", "25.5", "1800", "12.5"),
-        ("f.csv", 3, "trip_002", "5", "2025-08-17T11:00:00.000Z", "30.0", "2400", "15.0"),
-        ("f.csv", 4, "trip_003", "5", "2025-08-17T11:00:00.000Z", "-5.0", "2400", "15.0"),
-    ]
-    validated = validation.validate_csv_trips(spark.createDataFrame(rows, COLS)).orderBy("line_no").collect()
-    assert validated[0]["valid"] and validated[0]["event_time"] == dt.datetime(2025, 8, 17, 10, 30)
-    assert not validated[2]["valid"] and validated[2]["violations"] == "fare"
-    encoded = encode_trips(spark.createDataFrame([tuple(validated[1])[2:8]], "trip_id string, region_id int, event_time timestamp, fare double, duration int, distance double"))
-    row = encoded.first()
-    assert row["msg_key"] == "5"
-    back = validation.decode_messages(encoded.select("msg_value")).first()
-    assert (back["trip_id"], back["region_id"], back["fare"]) == ("trip_002", 5, 30.0)
+def test_line_breaks_and_small_numbers_survive_files(spark, scratch):
+    trips = spark.createDataFrame(
+        [('two\nlines, "quoted"', 3, dt.datetime(2026, 3, 5), 0.00012345678901234567, 60, 0.1), ("plain", 4, dt.datetime(2026, 3, 6), 5e-324, 61, 1e-7)],
+        "trip_id string, region_id int, event_time timestamp, fare double, duration int, distance double",
+    )
+    path = os.path.join(scratch, "breaks")
+    csv_files.write_trips_csv(trips.coalesce(1), path)
+    back = csv_files.read_written_trips(spark, path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, trips.collect()))
+    scanned = csv_files.read_trips_csv(spark, path).orderBy("line_no").collect()
+    assert [r["trip_id"] for r in scanned] == ['two\nlines, "quoted"', "plain"]
+
+
+def test_double_text_is_plain_and_exact(spark):
+    values = [0.00012345678901234567, -1e-7, 5e-324, 1.7976931348623157e308, 12345678.9, -1e7, 0.0, 30.0, 1.5e16]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in df.select(shortest_double_text(F.col("v"))).collect()]
+    assert [float(t) for t in texts] == values
+    assert not any("E" in t or "e" in t for t in texts) and texts[5] == "-10000000.0"
+
+
+def test_messages_are_published_in_order(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        messages = csv_jobs.csv_trip_replay(spark, f"{data_dir}/sf0.01")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    last = {}
+    for path in sorted(messages.inputFiles()):
+        for row in spark.read.parquet(path).coalesce(1).collect():
+            assert last.get(row["msg_key"], 0) < row["seq"]
+            last[row["msg_key"]] = row["seq"]
+    assert len(last) > 50
 
 
 def test_scan_rejects_files_with_another_column_order(spark, scratch):

@@ -95,3 +95,15 @@ def test_merging_two_partial_states(spark):
     assert partials.count() == 2
     merged = windows.rollup_partials(partials, "1 hour").first()
     assert tuple(merged)[3:] == (2, 15.0, 15.0, 150.0, 100.0, 200.0)
+
+
+def test_sums_lose_no_value_and_never_overflow(spark):
+    cases = {1: [1e30, 10.0], 2: [9e28, 9e28], 3: [1e-10, 1e-10], 4: [0.1, 0.2], 5: [float("inf"), 1.0]}
+    rows = [(k, dt.datetime(2026, 3, 2, 0, 0, 5), v, 60, v) for k, values in cases.items() for v in values]
+    trips = spark.createDataFrame(rows, "region_id int, event_time timestamp, fare double, duration int, distance double")
+    direct = {r["region_id"]: r for r in measures.window_metrics(trips).collect()}
+    merged = {r["region_id"]: r for r in windows.rollup_partials(windows.minute_partials(trips)).collect()}
+    for region, values in cases.items():
+        for found in (direct[region], merged[region]):
+            assert found["avg_fare"] == pytest.approx(sum(values) / 2, rel=1e-15)
+            assert found["total_distance"] == pytest.approx(sum(values), rel=1e-15)

@@ -120,3 +120,26 @@ def test_latest_windows_of_metrics_table(spark, scratch):
     assert latest == {1: 3, 2: 3}
     one = store.latest_windows(store.read_metrics(spark, path, region_id=2), region_id=2).collect()
     assert len(one) == 1 and one[0]["window_start"] == T + dt.timedelta(minutes=2)
+
+
+def test_oversized_numbers_do_not_abort_reads(spark):
+    value = '{"regionId": %s, "windowStart": 1.0, "windowEnd": 61.0, "tripCount": 1, "avgFare": 1.0, "totalDistance": 1.0, "avgDuration": 1.0}'
+    rows = [("region:7:window:1", value % 7), ("region:8:window:1", value % 3000000000),
+            ("region:99999999999:window:1", value % 9), ("region:6:window:1", value % 6 + " tail")]
+    current = spark.createDataFrame(rows, "store_key string, store_value string")
+    decoded = {r["store_key"]: r["decoded"] for r in serving.decode_values(current).collect()}
+    assert [decoded[k] for k, _ in rows] == [True, False, True, False]
+    assert [r["region"] for r in serving.latest_metrics(serving.stored_windows(current)).collect()] == [7]
+
+
+def test_the_last_write_of_a_window_wins(spark, scratch):
+    path = f"{scratch}/rising"
+    cols = "region_id int, window_start timestamp, window_end timestamp, trip_count bigint, avg_fare double, total_distance double, avg_duration double, p50_duration double, p95_duration double"
+    start = dt.datetime(2026, 3, 2)
+    for count in (1, 2, 3, 3):  # a stream batch, a backfill, a batch of a new stream, and its retry
+        row = spark.createDataFrame([(1, start, start, count, 0.0, 0.0, 0.0, 0.0, 0.0)], cols)
+        store.upsert_metrics(row, path, store.next_version(spark, path))
+        assert [r["trip_count"] for r in store.read_metrics(spark, path).collect()] == [count]
+    store.write_compacted(spark, path, f"{scratch}/compact")
+    assert [r["trip_count"] for r in store.read_metrics(spark, f"{scratch}/compact").collect()] == [3]
+    assert store.next_version(spark, f"{scratch}/compact") > 0

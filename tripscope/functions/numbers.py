@@ -27,9 +27,16 @@ def shortest_double_text(value: Column) -> Column:
     digit after the point (``30.0``), as Python's ``repr`` writes floats.
 
     Spark's double-to-string cast already yields the shortest round-trip digits;
-    only its scientific form for very large or small magnitudes is expanded.
+    its scientific form for very large or small magnitudes is written out by moving
+    the point as far as the exponent says.
     """
     text = value.cast("string")
-    expanded = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), "0+$", "")
-    expanded = F.when(expanded.endswith("."), F.concat(expanded, F.lit("0"))).otherwise(expanded)
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.rtrim(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), F.lit("0"))
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substr(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substr(digits, exponent + 2)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)

@@ -29,7 +29,6 @@ from tripscope.operators.timeseries import (
 
 EVAL_STEP_SECONDS = 15
 LOOKBACK_SECONDS = 300
-RULES_BROADCAST_LIMIT = 10_000
 MEASURES = ("value", "sum", "rate_5m", "p95_5m", "ratio_5xx_5m")
 RULE_LABELS = ["severity", "service", "component"]
 
@@ -43,13 +42,6 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _checked_broadcast(rules: DataFrame) -> DataFrame:
-    """Broadcast the rule table only when it is as small as a rule set should be."""
-    if rules.limit(RULES_BROADCAST_LIMIT + 1).count() <= RULES_BROADCAST_LIMIT:
-        return F.broadcast(rules)
-    return rules
-
-
 def _expand_to_eval_times(df: DataFrame, first: str = "_first", last: str = "_last") -> DataFrame:
     """Repeat each row for every evaluation time whose lookback range holds its ``ts``."""
     steps = F.sequence(F.lit(0), F.lit(LOOKBACK_SECONDS // EVAL_STEP_SECONDS - 1))
@@ -149,14 +141,14 @@ def evaluate_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     first = min_instant(samples, "ts")
     first = F.timestamp_seconds(F.ceil(F.unix_seconds(first) / EVAL_STEP_SECONDS) * EVAL_STEP_SECONDS)
     last = max_instant(samples, "ts")
-    matched = samples.join(_checked_broadcast(prepared), F.col("metric") == F.col("rule_metric")).where(
+    matched = samples.join(prepared, F.col("metric") == F.col("rule_metric")).where(
         F.forall(
             F.map_entries(F.coalesce(F.col("matchers"), F.create_map().cast(LABEL_MAP))),
             lambda e: F.coalesce(F.try_element_at(F.col("label_map"), e["key"]) == e["value"], F.lit(False)),
         )
     ).withColumn("_first", first).withColumn("_last", last)
     measures = _measure_values(matched)
-    holding = measures.join(F.broadcast(prepared), "alert").where(
+    holding = measures.join(prepared, "alert").where(
         _holds(F.col("measure_value"), F.col("op"), F.col("threshold"))
     )
     in_group = Window.partitionBy("alert", "group_labels").orderBy("t")

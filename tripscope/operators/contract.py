@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripscope.functions.json_bodies import is_one_json_value
+
 # Rules of the published trip contract.
 TRIP_ID_PATTERN = r"^trip_[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 DRIVER_ID_PATTERN = r"^driver_[0-9]+$"
@@ -47,7 +49,7 @@ def _is_number(t: Column) -> Column:
 
 
 def _exact(text: Column) -> Column:
-    return text.try_cast("decimal(38,12)")
+    return text.try_cast("decimal(38,28)")
 
 
 def _is_integer(t: Column, text: Column) -> Column:
@@ -63,7 +65,7 @@ def _between(text: Column, low: float, high: float) -> Column:
 
 def _multiple_of(text: Column, step: str) -> Column:
     dec = _exact(text)
-    return dec.isNotNull() & ((dec % F.lit(step).cast("decimal(38,12)")) == 0)
+    return dec.isNotNull() & ((dec % F.lit(step).cast("decimal(38,28)")) == 0)
 
 
 def _location_ok(field: str) -> Column:
@@ -129,6 +131,7 @@ def validate_contract(messages: DataFrame, value_col: str = "msg_value") -> Data
         | F.col("_body").isNull()
         | F.col("_body").getField(_CORRUPT).isNotNull()
         | F.col("_keys").isNull()
+        | ~is_one_json_value(value)
     )
     names = F.when(not_object, F.array(F.lit("_json"))).otherwise(
         F.array_sort(F.array_compact(F.array(F.when(extra, F.lit("_extra")), *field_flags)))

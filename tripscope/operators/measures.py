@@ -38,26 +38,33 @@ MEASURE_COLUMNS = [
 # Fares and distances are summed as exact decimals at this scale, so a sum does
 # not depend on the order rows meet in (partitioning, retries, roll-ups).
 EXACT_SUM_TYPE = "decimal(38,9)"
+# Values below this fit such a sum 100 billion times over.
+EXACT_VALUE_LIMIT = 1e18
 
 
 def _zero_if_null(col: Column) -> Column:
     return F.coalesce(col.cast("double"), F.lit(0.0))
 
 
-def non_finite_count(name: str) -> Column:
+def exact_value(name: str) -> Column:
+    """The column as an exact decimal; null where that would change or not fit it."""
     value = F.col(name)
-    return F.count_if(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))))
+    exact = F.when(F.abs(value) < EXACT_VALUE_LIMIT, value.try_cast(EXACT_SUM_TYPE))
+    return F.when(exact.cast("double") == value, exact)
+
+
+def inexact_count(name: str) -> Column:
+    """How many non-null values have no exact decimal: very large or infinite ones, NaN,
+    and those with more than nine decimals."""
+    return F.count_if(F.col(name).isNotNull() & exact_value(name).isNull())
 
 
 def stable_sum(name: str) -> Column:
     """Order-independent sum of a double column: summed as an exact decimal and
-    returned as a double. A group holding an infinite or NaN value, which no
-    decimal can hold, keeps the floating-point sum."""
-    value = F.col(name)
-    non_finite = non_finite_count(name)
-    return F.when(non_finite > 0, F.sum(value)).otherwise(
-        F.sum(value.try_cast(EXACT_SUM_TYPE)).cast("double")
-    )
+    returned as a double. A group holding a value that the decimal would change
+    keeps the floating-point sum, so no value is lost."""
+    exact = F.sum(exact_value(name)).cast("double")
+    return F.when(inexact_count(name) > 0, F.sum(name)).otherwise(exact)
 
 
 def duration_percentile(p: float, duration: str = "duration") -> Column:

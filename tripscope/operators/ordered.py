@@ -92,15 +92,8 @@ def with_row_number(df: DataFrame, order: Sequence, out: str, buckets: int | Non
     )
 
 
-# Up to this many rows, a first-n selection is a top-k sort instead of a full ranking.
-TOP_K_LIMIT = 100_000
-
-
 def first_n(df: DataFrame, order: Sequence, n: int | None, out: str) -> DataFrame:
     """The first ``n`` rows in ``order`` (all when ``n`` is None or 0), numbered from 1 in ``out``."""
-    if n and n <= TOP_K_LIMIT:
-        top = df.orderBy(*order).limit(int(n))
-        return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranked = with_row_number(df, order, out)
     return ranked.where(F.col(out) <= F.lit(int(n))) if n else ranked
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripscope.functions.regions import normalize_region
 from tripscope.session import cut_lineage, max_instant
-from tripscope.operators.measures import EXACT_SUM_TYPE, MEASURE_COLUMNS, non_finite_count, stable_sum, trip_measures
+from tripscope.operators.measures import MEASURE_COLUMNS, exact_value, inexact_count, stable_sum, trip_measures
 
 
 def assign_windows(trips: DataFrame, size: str = "1 minute") -> DataFrame:
@@ -49,25 +49,25 @@ PARTIAL_COLUMNS = [
     "trip_count",
     "fare_sum",
     "fare_float_sum",
-    "fare_non_finite",
+    "fare_inexact",
     "distance_sum",
     "distance_float_sum",
-    "distance_non_finite",
+    "distance_inexact",
     "duration_sum",
     "duration_counts",
 ]
 
 
 def _exact(name: str):
-    return F.sum(F.col(name).try_cast(EXACT_SUM_TYPE))
+    return F.sum(exact_value(name))
 
 
 def minute_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
     """Mergeable partial state per clamped region and window.
 
     Counts and sums add up across windows. Fares and distances are kept as
-    exact decimal sums (plus a floating-point sum for groups holding infinite
-    values), so merged windows equal directly aggregated ones exactly.
+    exact decimal sums (plus a floating-point sum for groups holding values
+    that the decimal would change), so merged windows equal directly aggregated ones exactly.
     Durations are kept as ``(value, count)`` pairs so exact percentiles can be
     taken after merging; the pair list is bounded by the distinct durations of
     one window.
@@ -83,20 +83,20 @@ def minute_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         _exact("fare").alias("fare_sum"),
         F.sum("fare").alias("fare_float_sum"),
-        non_finite_count("fare").alias("fare_non_finite"),
+        inexact_count("fare").alias("fare_inexact"),
         _exact("distance").alias("distance_sum"),
         F.sum("distance").alias("distance_float_sum"),
-        non_finite_count("distance").alias("distance_non_finite"),
+        inexact_count("distance").alias("distance_inexact"),
     )
     pair = F.when(F.col("duration").isNotNull(), F.struct(F.col("duration").alias("value"), F.col("n").alias("count")))
     merged = per_value.groupBy("region_id", "w").agg(
         F.sum("n").alias("trip_count"),
         F.sum("fare_sum").alias("fare_sum"),
         F.sum("fare_float_sum").alias("fare_float_sum"),
-        F.sum("fare_non_finite").alias("fare_non_finite"),
+        F.sum("fare_inexact").alias("fare_inexact"),
         F.sum("distance_sum").alias("distance_sum"),
         F.sum("distance_float_sum").alias("distance_float_sum"),
-        F.sum("distance_non_finite").alias("distance_non_finite"),
+        F.sum("distance_inexact").alias("distance_inexact"),
         F.sum(F.col("duration").cast("bigint") * F.col("n")).alias("duration_sum"),
         F.collect_list(pair).alias("duration_counts"),
     )
@@ -107,7 +107,7 @@ def minute_partials(trips: DataFrame, size: str = "1 minute") -> DataFrame:
 
 def _merged_sum(name: str):
     exact = F.sum(f"{name}_sum").cast("double")
-    return F.when(F.sum(f"{name}_non_finite") > 0, F.sum(f"{name}_float_sum")).otherwise(exact)
+    return F.when(F.sum(f"{name}_inexact") > 0, F.sum(f"{name}_float_sum")).otherwise(exact)
 
 
 def rollup_partials(partials: DataFrame, size: str = "1 hour", percentiles=(0.5, 0.95)) -> DataFrame:

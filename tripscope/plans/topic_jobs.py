@@ -9,7 +9,7 @@ from tripscope.operators import contract, dead_letters, dedupe, lateness, measur
 from tripscope.operators import batches as batches_op
 from tripscope.session import work_folder
 from tripscope.sources.tables import read_table
-from tripscope.sources.topic import read_landed, spread_small_input
+from tripscope.sources.topic import read_landed
 
 
 PARSED_COLUMNS = [
@@ -29,7 +29,7 @@ def parsed_messages(spark: SparkSession, folder: str, keep_raw: bool = True) ->
     removed; the observation also keeps filters on the outcome from being
     pushed into, and re-running, the parse.
     """
-    landed = spread_small_input(read_landed(spark, folder))
+    landed = read_landed(spark, folder)
     parsed = parsing.observe_outcomes(parsing.parse_trip_messages(landed))
     columns = PARSED_COLUMNS if keep_raw else [c for c in PARSED_COLUMNS if c != "raw"]
     return parsed.select(*columns).distinct()
@@ -217,9 +217,8 @@ def dedup_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _landed_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed messages, spread over the cores when the input has few splits;
-    jobs parse them where they are scanned and remove copies from their output."""
-    return spread_small_input(read_landed(spark, folder))
+    """Landed messages; jobs parse them where they are scanned and remove copies from their output."""
+    return read_landed(spark, folder)
 
 
 def event_time_normalization(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,23 +19,6 @@ def distinct_messages(landed: DataFrame) -> DataFrame:
     return landed.distinct()
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores.
-
-    A large landed topic has many splits and is left as it is; a small one in
-    a single file would otherwise parse on one core.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to partitions (Spark Connect) keep the input as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_landed(spark: SparkSession, folder: str, table: str = "trip_messages") -> DataFrame:
     """The landed trip topic as stored, copies included."""
     return read_table(spark, folder, table).select(

@@ -121,12 +121,13 @@ def start_metrics_job(
 ) -> StreamingQuery:
     """Upsert each micro-batch's emitted windows into the metrics table.
 
-    The version written is ``run_id`` followed by the batch id, so versions sort
-    by run and by batch, and a replayed batch rewrites the same version.
+    Every batch takes a version above all earlier ones, also those of backfills and of
+    runs with another checkpoint, so the last write of a window wins. A replayed batch
+    repeats its rows under a later version. ``run_id`` only names the query.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_metrics(batch, table, int(run_id) * 1_000_000_000 + int(batch_id))
+        store.upsert_metrics(batch, table, store.next_version(batch.sparkSession, table))
 
     writer = (
         metrics.writeStream.outputMode("append")
