@@ -86,7 +86,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, steps: int
     weights = ahead = np.zeros(rows.shape[1])
     for step in range(steps):
         miss = 1 / (1 + np.exp(-np.clip(rows @ ahead, -30, 30))) - labels
-        new = ahead - 2.0 * (rows.T @ miss / len(rows) + penalty * ahead)
+        new = ahead - 2.0 * (rows.T @ miss / max(1, len(rows)) + penalty * ahead)
         ahead = new + step / (step + 3) * (new - weights)
         weights = new
     return weights
@@ -116,10 +116,10 @@ class CoTrained:
 def co_train(text_rows: np.ndarray, page_rows: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
     """Train on rows of both views; ``labels`` are 1, 0 or -1 for unlabelled.
 
-    Every third labelled row is kept for calibration. Each class needs a few rows.
+    A random third of the labelled rows is kept for calibration. Each class needs a few rows.
     """
-    labelled = np.flatnonzero(labels >= 0)
-    held, taught = labelled[::3], np.setdiff1d(labelled, labelled[::3])
+    labelled = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
+    held, taught = np.split(labelled, [len(labelled) // 3])
     views = (text_rows, page_rows)
     known = [{int(i): int(labels[i]) for i in taught} for _ in views]
     pool = np.flatnonzero(labels < 0)
