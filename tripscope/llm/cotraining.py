@@ -80,14 +80,15 @@ def page_features(facts: list[str]) -> np.ndarray:
     return row
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
+def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; the last weight is the bias."""
     rows = np.c_[rows, np.ones(len(rows), np.float32)]
-    weights = ahead = np.zeros(rows.shape[1])
+    weights = ahead = np.zeros(rows.shape[1], np.float32)
     for step in range(steps):
         miss = 1 / (1 + np.exp(-np.clip(rows @ ahead, -30, 30))) - labels
-        new = ahead - 2.0 * (rows.T @ miss / max(1, len(rows)) + penalty * ahead)
-        ahead = new + step / (step + 3) * (new - weights)
+        miss = miss.astype(np.float32)  # a wider type would copy the whole matrix in each step
+        new = ahead - np.float32(2) * (miss @ rows / np.float32(max(1, len(rows))) + np.float32(penalty) * ahead)
+        ahead = new + np.float32(step / (step + 3)) * (new - weights)
         weights = new
     return weights
 
