@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripscope.plans import csv_jobs, monitoring_jobs, store_jobs, topic_jobs
+from tripscope.plans import capacity_jobs, csv_jobs, monitoring_jobs, store_jobs, topic_jobs
 
-MODULES = [topic_jobs, csv_jobs, store_jobs, monitoring_jobs]
+MODULES = [topic_jobs, csv_jobs, store_jobs, monitoring_jobs, capacity_jobs]
 HELPERS = {"parsed_messages", "topic_trips", "csv_rows", "validated_rows", "valid_trips", "samples",
            "stored_windows", "backfill", "store_partials", "encode_trips", "encode_metrics", "merge_into_snapshot"}
 
