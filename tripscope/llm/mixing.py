@@ -2,8 +2,12 @@
 
 Word totals per source give every source a repetition rate: its target over its
 size. A document is emitted floor(rate) times, plus once more with a probability
-equal to the fraction. That draw is a hash of the document, so reruns, retries and
+equal to the fraction. That draw is a seeded hash of the document, so reruns, retries and
 other cluster sizes emit the same copies.
+
+Documents differ much in length, so with few of them one set of draws can miss the target by
+far. Every source therefore tries ``SEEDS`` seeds, all summed up in one pass, and takes the one
+that comes nearest.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from tripscope.llm.common import read_documents, same, stored, word_count
 
 #: Two to the 53rd: as many hash values as a double tells apart between 0 and 1.
 DRAWS = 1 << 53
+#: Seeds that each source chooses from.
+SEEDS = 32
 
 
 def source_targets(sizes: DataFrame, most: float) -> DataFrame:
@@ -44,9 +50,25 @@ def cycling_weights(sources: DataFrame, weights: tuple[float, ...] = (1.0, 2.0,
     return sources.withColumn("weight", F.get(given, F.pmod(place, F.lit(len(weights)))).cast("double"))
 
 
-def draw(seed: int, *columns: Column) -> Column:
-    """A repeatable number from 0 to below 1 for each row."""
-    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(DRAWS)) / F.lit(float(DRAWS))
+def draw(seed: Column, key: Column) -> Column:
+    """A repeatable number from 0 to below 1 for each seed and key."""
+    return F.pmod(F.xxhash64(seed, key), F.lit(DRAWS)) / F.lit(float(DRAWS))
+
+
+def nearest_seeds(sizes: DataFrame, targets: DataFrame, first_seed: int = 1) -> DataFrame:
+    """``targets`` with the ``seed`` whose drawn copies come nearest to each source's target.
+
+    ``sizes`` has ``source``, ``size`` and ``key`` of every document; ``targets`` has one row
+    per source with its ``rate``. Of seeds that come equally near, the first is taken.
+    """
+    seeds = range(first_seed, first_seed + SEEDS)
+    fraction = F.col("rate") - F.floor("rate")
+    drawn = [F.sum(F.when(draw(F.lit(s), F.col("key")) < fraction, F.col("size")).otherwise(0)).alias(f"d{s}") for s in seeds]
+    rates = targets.select(F.col("source").alias("s"), "rate")
+    sums = sizes.join(rates, same(F.col("source"), F.col("s"))).groupBy("s").agg(*drawn)
+    wanted = F.col("source_size") * fraction
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"d{s}") - wanted), F.lit(s).alias("seed")) for s in seeds]))
+    return targets.join(sums, same(F.col("source"), F.col("s"))).select(*targets.columns, nearest["seed"].alias("seed"))
 
 
 def planned_copies(
@@ -63,16 +85,19 @@ def planned_copies(
     """
     names = [f"c{i}" for i in range(len(docs.columns))]
     id_, text, source = (F.col(names[docs.columns.index(c)]) for c in (id_column, text_column, source_column))
+    key = F.xxhash64(id_, text)
     sized = docs.toDF(*names).withColumn("size", word_count(text))
-    totals = sized.groupBy(source.alias("source")).agg(F.sum("size").alias("source_size"))
+    sizes = stored(sized.select(source.alias("source"), "size", key.alias("key")), "document-sizes")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         totals = cycling_weights(totals)
     else:
         given = weights.select(F.col("source").alias("s"), F.col("weight").cast("double").alias("weight"))
         totals = totals.join(given, same(F.col("source"), F.col("s"))).drop("s")
-    targets = stored(source_targets(totals, most), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most))))
-    extra = draw(seed, id_, text) < F.col("rate") - F.floor("rate")
+    targets = stored(source_targets(totals, most).withColumn("rate", rate), "source-targets")
+    targets = stored(nearest_seeds(sizes, targets, seed), "source-seeds")
+    extra = draw(F.col("seed"), key) < F.col("rate") - F.floor("rate")
     new = {
         "size": F.col("size"), "source_size": F.coalesce("source_size", F.lit(0)),
         "target": F.coalesce("target", F.lit(0.0)),
@@ -80,7 +105,6 @@ def planned_copies(
     }
     return (
         sized.join(targets, same(source, F.col("source")), "left")
-        .withColumn("rate", rate)
         .select(
             *[F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True) if c not in new],
             *[column.alias(c) for c, column in new.items()],
