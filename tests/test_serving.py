@@ -72,6 +72,15 @@ def test_serving_reads(snapshot):
     assert all(r["windowStart"] == T + dt.timedelta(minutes=1) for r in kept)
 
 
+def test_coarser_windows(snapshot):
+    windows = serving.stored_windows(store.current_values(snapshot))
+    top = serving.top_regions(windows, "tripCount", size="1 hour").collect()
+    assert [(r["regionId"], r["tripCount"], r["avgFare"]) for r in top] == [(6, 9, 1.0), (7, 9, 2.0), (5, 5, 10.0)]
+    (hour,) = serving.region_timeline(windows, 5, hours=1, size="1 hour").collect()
+    assert (hour["windowStart"], hour["windowEnd"]) == (T, T + dt.timedelta(hours=1))
+    assert (hour["tripCount"], hour["totalDistance"], hour["avgDuration"], hour["p50Duration"]) == (5, 2.0, 100.0, None)
+
+
 def test_encoding_decodes_back(spark):
     metrics = spark.createDataFrame(
         [(5, T, T + dt.timedelta(minutes=1), 2, 18.775, 10.2, 1075.5, 825.0, 1326.0)],

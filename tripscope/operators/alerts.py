@@ -5,10 +5,11 @@ Rules come from a table: the metric a rule reads, label matchers, the measure
 and threshold, how long the condition must hold, and the labels the alert
 carries. Rules are evaluated every 15 seconds from the first to the last scrape.
 
-Each sample (or counter delta) at time ``ts`` falls in the lookback range
-``(t - 5 min, t]`` of the 20 evaluation times ``t = ts, ts + 15 s, ...``, so
-it is expanded to those times and every measure becomes a grouped aggregate
-per evaluation time. Runs of consecutive true evaluations are found with a
+A counter delta at time ``ts`` falls in the lookback range ``(t - 5 min, t]`` of
+the 20 evaluation times ``t = ts, ts + 15 s, ...``, so it is expanded to those
+times. A gauge sample only counts until the series' next one, so it is expanded to
+the times in between, which is one time for gapless scrapes. Every measure is then
+a grouped aggregate per evaluation time. Runs of consecutive true evaluations are found with a
 gaps-and-islands scan per rule and group.
 """
 
@@ -42,10 +43,27 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expand_to_eval_times(df: DataFrame, first: str = "_first", last: str = "_last") -> DataFrame:
-    """Repeat each row for every evaluation time whose lookback range holds its ``ts``."""
-    steps = F.sequence(F.lit(0), F.lit(LOOKBACK_SECONDS // EVAL_STEP_SECONDS - 1))
-    expanded = df.withColumn("_k", F.explode(steps))
+def _with_next_sample(df: DataFrame) -> DataFrame:
+    """Add ``_until``: when the series' next sample follows, if that is in the same hour.
+
+    The hours keep a long series from being one task's work. The last sample of an hour
+    has no ``_until`` and may be repeated beyond the next sample, which then wins as the later one.
+    """
+    hour = F.date_trunc("hour", "ts")
+    return df.withColumn("_until", F.lead("ts").over(Window.partitionBy("alert", "metric", "labels", hour).orderBy("ts")))
+
+
+def _expand_to_eval_times(df: DataFrame, first: str = "_first", last: str = "_last", until: F.Column | None = None) -> DataFrame:
+    """Repeat each row for every evaluation time whose lookback range holds its ``ts``.
+
+    Times from ``until`` on are left out; a null ``until`` leaves out none.
+    """
+    most = F.lit(LOOKBACK_SECONDS // EVAL_STEP_SECONDS - 1)
+    if until is not None:
+        apart = F.ceil((F.unix_micros(until) - F.unix_micros("ts")) / (EVAL_STEP_SECONDS * 1000000))
+        most = F.greatest(F.lit(0), F.least(most, (apart - 1).cast("int")))
+        df = df.withColumn(last, F.least(F.col(last), until - F.expr("INTERVAL 1 MICROSECOND")))
+    expanded = df.withColumn("_k", F.explode(F.sequence(F.lit(0), most)))
     grid = F.col("ts") + F.make_dt_interval(secs=F.col("_k") * EVAL_STEP_SECONDS)
     aligned = F.timestamp_seconds(
         F.ceil(F.unix_seconds(grid) / EVAL_STEP_SECONDS) * EVAL_STEP_SECONDS
@@ -76,10 +94,12 @@ def _measure_values(matched: DataFrame) -> DataFrame:
     """
     measure = F.col("measure")
     plain_group = F.when(measure == "value", F.col("labels")).otherwise(group_labels(["instance"]))
+    gauges = _with_next_sample(matched.where(measure.isin("value", "sum")))
     plain = _expand_to_eval_times(
-        matched.where(measure.isin("value", "sum")).select(
-            "alert", "labels", "ts", "value", "_first", "_last", plain_group.alias("group_labels")
-        )
+        gauges.select(
+            "alert", "labels", "ts", "value", "_first", "_last", "_until", plain_group.alias("group_labels")
+        ),
+        until=F.col("_until"),
     )
     latest = plain.groupBy("alert", "group_labels", "labels", "t").agg(F.max_by("value", "ts").alias("v"))
     plain_values = latest.groupBy("alert", "group_labels", "t").agg(F.sum("v").alias("measure_value"))

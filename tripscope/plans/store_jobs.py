@@ -65,14 +65,18 @@ def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return serving.latest_metrics(stored_windows(spark, folder))
 
 
-def top_regions(spark: SparkSession, folder: str, metric: str = "tripCount", k: int = 10, at=None) -> DataFrame:
-    """Top regions of one stored window by trip count, average fare or total distance."""
-    return serving.top_regions(stored_windows(spark, folder), metric, k, at)
-
-
-def region_timeline(spark: SparkSession, folder: str, region: int = DEFAULT_REGION, hours: float = 1, as_of=None) -> DataFrame:
-    """A region's stored windows over the last hours before ``as_of``, in time order."""
-    return serving.region_timeline(stored_windows(spark, folder), region, hours, as_of)
+def top_regions(
+    spark: SparkSession, folder: str, metric: str = "tripCount", k: int = 10, at=None, size: str | None = None
+) -> DataFrame:
+    """Top regions of one window by trip count, average fare or total distance."""
+    return serving.top_regions(stored_windows(spark, folder), metric, k, at, size)
+
+
+def region_timeline(
+    spark: SparkSession, folder: str, region: int = DEFAULT_REGION, hours: float = 1, as_of=None, size: str | None = None
+) -> DataFrame:
+    """A region's windows over the last hours before ``as_of``, in time order."""
+    return serving.region_timeline(stored_windows(spark, folder), region, hours, as_of, size)
 
 
 def window_before_latest(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
