@@ -32,8 +32,6 @@ BIGRAMS = 1 << 20
 #: Share of the bigram estimate in a probability, and of the uniform one in the rest.
 BIGRAM_SHARE = 0.5
 UNIFORM_SHARE = 0.01
-#: Good documents that the target model is trained on, at most.
-TARGET_DOCUMENTS = 20_000
 #: Words counted before a task hands on its sums.
 WORDS_HELD = 1 << 20
 
@@ -82,41 +80,41 @@ class Model:
         return -np.log(BIGRAM_SHARE * np.minimum(1, together) + (1 - BIGRAM_SHARE) * alone)
 
 
-def matched_models(docs: DataFrame, words: dict[str, int], target: set, bigrams: int = BIGRAMS) -> tuple[Model, Model]:
-    """The target model, of documents with an id in ``target``, and the background model.
+def matched_models(docs: DataFrame, words: dict[str, int], target: DataFrame, bigrams: int = BIGRAMS) -> tuple[Model, Model]:
+    """The target model, of documents with a ``doc_id`` in ``target``, and the background model of all.
 
     Tasks count into tables of fixed size, and Spark adds the tables up by place.
     """
-    spark = docs.sparkSession
-    known, wanted = spark.sparkContext.broadcast(words), spark.sparkContext.broadcast(target)
+    known = docs.sparkSession.sparkContext.broadcast(words)
     width = len(words) + 2
     size = 2 * width + bigrams
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, size), dtype=np.int64)
+        sums = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            for text in batch.column(0):
                 own, last, pair = places(text.as_py() or "", known.value, bigrams)
-                at = np.concatenate([own, width + last, 2 * width + pair])
-                for model in (0, 1) if doc_id.as_py() in wanted.value else (1,):
-                    np.add.at(sums[model], at, 1)
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], ["place", "t", "b"])
-
-    parts = docs.select("doc_id", "text").mapInArrow(counts, "place long, t long, b long")
-    total = parts.groupBy("place").agg(F.sum("t").alias("t"), F.sum("b").alias("b")).toArrow()
+                np.add.at(sums, np.concatenate([own, width + last, 2 * width + pair]), 1)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["place", "n"])
+
+    texts = docs.select("doc_id", "text")
+    read = (texts.join(target.select("doc_id"), "doc_id", "left_semi"), texts)
+    parts = [x.select("text").mapInArrow(counts, "place long, n long").withColumn("model", F.lit(i)) for i, x in enumerate(read)]
+    total = parts[0].unionByName(parts[1]).groupBy("model", "place").agg(F.sum("n").alias("n")).toArrow()
+    model, place, n = (total[c].to_numpy() for c in ("model", "place", "n"))
     models = []
-    for name in ("t", "b"):
+    for i in range(len(read)):
         table = np.zeros(size, dtype=np.float32)
-        table[total["place"].to_numpy()] = total[name].to_numpy()
+        table[place[model == i]] = n[model == i]
         models.append(Model(table[:width], table[width : 2 * width], table[2 * width :]))
     return models[0], models[1]
 
 
-def cross_entropy_difference(docs: DataFrame, target: set, size: int = VOCABULARY, bigrams: int = BIGRAMS) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, size: int = VOCABULARY, bigrams: int = BIGRAMS) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every row.
 
-    ``docs`` has ``doc_id`` and ``text``; ``target`` holds the ids of good documents. Losses
+    ``docs`` has ``doc_id`` and ``text``; ``target`` has the ``doc_id`` of each good document. Losses
     are means per word. The score is their difference: the lower, the more like the target.
     Texts without words and null texts have no losses and no score. Without any target
     document, that model knows nothing, and scores only tell common from rare words.
@@ -141,10 +139,9 @@ def cross_entropy_difference(docs: DataFrame, target: set, size: int = VOCABULAR
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def good_documents(labels: DataFrame, most: int = TARGET_DOCUMENTS) -> set:
-    """Ids labelled good and not toxic; beyond ``most``, a repeatable random choice."""
-    good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return {r["doc_id"] for r in good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()}
+def good_documents(labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every document labelled good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
