@@ -6,6 +6,10 @@ determinant estimate finds the mean and the covariance of the most compact major
 which outliers cannot pull towards themselves. A document far from it by
 Mahalanobis distance is rejected.
 
+Each language and source has an estimate of its own. What few documents leave open is
+filled in from the language, and for rare languages from all documents, with a weight that
+falls smoothly as the group grows; so no verdict hangs on a group passing some size.
+
 All of it runs on aggregates: a concentration step bins the documents of a group by
 their distance, sums counts and moments per bin, and reads the moments of the closest
 ``SHARE`` of the group off the running sums. The features are whole numbers, so the sums,
@@ -26,8 +30,10 @@ SPACES = " \t\n\x0b\f\r"
 SHARE = 0.75
 #: Concentration steps; each one lowers the determinant or leaves it as it is.
 STEPS = 4
-#: Groups with fewer documents are estimated together, within their language if possible.
-LEAST_ROWS = 300
+#: How many documents the language's covariance and mean count for in a group's estimate.
+#: The mean's weight is small: it only matters where a document would be its own measure.
+COVARIANCE_ROWS = 50
+MEAN_ROWS = 2
 #: The squared distance that one in 10,000 normal vectors of six features exceeds.
 CUTOFF = 27.9
 #: Feature units per natural unit, and the least standard deviation in natural units.
@@ -128,20 +134,6 @@ def _features() -> list[Column]:
     return [F.round(v * UNIT).cast("long").alias(name) for v, name in zip(values, FEATURES, strict=True)]
 
 
-def _strata(table: DataFrame) -> DataFrame:
-    """The group in which each language and source is estimated.
-
-    Small sources of one language are taken together, and what is still small then is
-    taken together across languages.
-    """
-    counts = table.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own = F.when(F.col("n") >= LEAST_ROWS, F.to_json(F.struct("lang", "source")))
-    counts = counts.withColumn("own", own)
-    pooled = F.sum(F.when(F.col("own").isNull(), F.col("n"))).over(Window.partitionBy("lang"))
-    stratum = F.coalesce("own", F.when(pooled >= LEAST_ROWS, F.to_json(F.struct("lang"))), F.lit("{}"))
-    return counts.select(F.col("lang").alias("l"), F.col("source").alias("s"), stratum.alias("stratum"))
-
-
 WIDTH = len(FEATURES)
 PAIRS = list(combinations_with_replacement(range(WIDTH), 2))
 #: Columns of an estimate: means, variances of the uncorrelated parts, and their weights.
@@ -157,22 +149,48 @@ def _estimate(rows: DataFrame, distance: Column, share: float) -> DataFrame:
     sums = [F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]
     products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"s{i}_{j}") for i, j in PAIRS]
     names = ["n"] + [f"s{i}" for i in range(len(FEATURES))] + [f"s{i}_{j}" for i, j in PAIRS]
-    bins = rows.groupBy("stratum", distance.alias("bin")).agg(F.count("*").alias("n"), *sums, *products)
-    by_bin = Window.partitionBy("stratum").orderBy("bin")
+    bins = rows.groupBy("stratum", "language", distance.alias("bin")).agg(F.count("*").alias("n"), *sums, *products)
+    by_bin = Window.partitionBy("stratum", "language").orderBy("bin")
     running = bins.select(
-        "stratum", "bin", *[F.sum(F.col(c).cast("decimal(38,0)")).over(by_bin).alias(c) for c in names],
-        F.sum("n").over(Window.partitionBy("stratum")).alias("all"),
+        "stratum", "language", "bin", *[F.sum(F.col(c).cast("decimal(38,0)")).over(by_bin).alias(c) for c in names],
+        F.sum("n").over(Window.partitionBy("stratum", "language")).alias("all"),
     )
-    filled = running.where(F.col("n") >= F.col("all") * share).groupBy("stratum").agg(
+    filled = running.where(F.col("n") >= F.col("all") * share).groupBy("stratum", "language").agg(
         F.min_by(F.struct(*names), "bin").alias("m")
     )
-    mean = [f"s{i} / n as m{i}" for i in range(WIDTH)]
-    ridge = (LEAST_DEVIATION * UNIT) ** 2
-    spread = [
-        f"s{i}_{j} / n - (s{i} / n) * (s{j} / n) + {ridge if i == j else 0.0} as v{i}_{j}" for i, j in PAIRS
+    # Scatter about the stratum's own mean, in whole numbers like the sums.
+    scatter = [
+        F.expr(f"cast(round(cast(m.s{i}_{j} as double) - cast(m.s{i} as double) * cast(m.s{j} as double) / cast(m.n as double))"
+               f" as decimal(38,0)) as s{i}_{j}")
+        for i, j in PAIRS
     ]
-    counts = filled.select("stratum", *[F.col(f"m.{c}").cast("double").alias(c) for c in names])
-    return _whitened(counts.selectExpr("stratum", *mean, *spread))
+    own = filled.select("stratum", "language", *[F.col(f"m.{c}").alias(c) for c in names[: 1 + WIDTH]], *scatter)
+    return _whitened(_steadied(stored(own, "closest-rows"), names))
+
+
+def _steadied(own: DataFrame, names: list[str]) -> DataFrame:
+    """Means ``m{i}`` and covariances ``v{i}_{j}`` of strata, steadied by their language's.
+
+    A language's covariance is that within its strata, so sources of different style
+    don't widen it. It is steadied in turn by that within all strata.
+    """
+
+    def total(table: DataFrame, prefix: str, *keys: str) -> DataFrame:
+        return table.groupBy(*keys).agg(*[F.sum(c).cast("decimal(38,0)").alias(c) for c in names]).select(
+            *keys, *[F.col(c).cast("double").alias(f"{prefix}{c}") for c in names]
+        )
+
+    levels = own.select("stratum", "language", *[F.col(c).cast("double").alias(c) for c in names])
+    levels = levels.join(total(own, "l", "language"), "language").crossJoin(F.broadcast(total(own, "a")))
+
+    def toward(rows: int, part: str) -> str:
+        language = f"((l{part} + {rows} * a{part} / an) / (ln + {rows}))"
+        return f"({part} + {rows} * {language}) / (n + {rows})"
+
+    ridge = (LEAST_DEVIATION * UNIT) ** 2
+    mean = [f"{toward(MEAN_ROWS, f's{i}')} as m{i}" for i in range(WIDTH)]
+    spread = [f"{toward(COVARIANCE_ROWS, f's{i}_{j}')} + {ridge if i == j else 0.0} as v{i}_{j}" for i, j in PAIRS]
+    return levels.selectExpr("stratum", *mean, *spread)
 
 
 def _whitened(table: DataFrame) -> DataFrame:
@@ -214,10 +232,8 @@ def multivariate_outliers(table: DataFrame) -> DataFrame:
     ``table`` has ``lang``, ``source`` and the counts of ``text_statistics``. Null
     languages and sources are groups like others.
     """
-    strata = _strata(table)
-    rows = table.select("*", *_features())
-    same_group = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
-    rows = stored(rows.join(strata, same_group).drop("l", "s"), "text-statistics")
+    groups = [F.to_json(F.struct(*c)).alias(name) for name, c in (("stratum", ("lang", "source")), ("language", ("lang",)))]
+    rows = stored(table.select("*", *_features(), *groups), "text-statistics")
     medians = rows.groupBy("stratum").agg(
         *[F.percentile(f, 0.5).cast("double").alias(f"m{i}") for i, f in enumerate(FEATURES)]
     )
