@@ -1,117 +1,128 @@
 """Score documents by the cross-entropy difference of two matched n-gram models.
 
 One model is trained on documents known to be good, the other on the whole corpus. Both
-are bigram models with the same vocabulary, the same smoothing and the same table size, so
-they differ only in what they have read. A word's loss under the target model less its
-loss under the background model says how much more it belongs to the corpus at large; the
-mean over a document is its score, and low scores mark text like the target's.
-
-The vocabulary is the corpus's most frequent words; all others are one unknown word.
-Bigram counts are kept by a hash in a table of fixed size, so the models stay the same
-size however much text they are trained on.
+are bigram models with the same vocabulary and the same smoothing, so they differ only in
+what they have read. A word's loss under the target model less its loss under the background
+model says how much more it belongs to the corpus at large; the mean over a document is its
+score, and low scores mark text like the target's.
+
+The vocabulary is every word that the corpus has ``LEAST_COUNT`` times; all others are one
+unknown word. The models are Spark tables and grow with the corpus: every bigram has a
+count of its own. Words and bigrams go by 64-bit hashes.
+
+Documents meet the models in two ways. The most frequent bigrams, whose number is bounded
+since each makes up a least share of the corpus, are looked up where the documents are read.
+The others are joined, and none of them is frequent enough to burden one task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents
+from tripscope.llm.common import read_documents, stored
 from tripscope.sources.tables import read_table
 
-#: Words with an own place in the vocabulary.
-VOCABULARY = 1 << 14
-#: Places for bigram counts.
-BIGRAMS = 1 << 20
+#: How often the corpus has a word of the vocabulary.
+LEAST_COUNT = 3
+#: Bigrams that make up at least one in so many words of the corpus are frequent.
+FREQUENT = 1 << 20
 #: Share of the bigram estimate in a probability, and of the uniform one in the rest.
 BIGRAM_SHARE = 0.5
 UNIFORM_SHARE = 0.01
-#: Words counted before a task hands on its sums.
-WORDS_HELD = 1 << 20
+#: Losses are whole numbers of 1/UNIT, so their sums don't depend on the order of rows.
+UNIT = 1 << 20
+WORDS_KEPT = 1 << 18
+TEXTS_AT_ONCE = 256
+#: What stands for the start of a text and for all words outside the vocabulary.
+START, UNKNOWN = 0, 1
 
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The ``size`` most frequent words of all texts, in lower case."""
+class WordKeys(dict):
+    """The hash of each word."""
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update((text.as_py() or "").lower().split())
-                if len(found) > WORDS_HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(found.values())], ["word", "n"])
-                    found = Counter()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"]
-        )
+    def __missing__(self, word: str) -> int:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
 
-    words = docs.select("text").mapInArrow(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(size).collect()]
 
+_keys = WordKeys()
 
-def places(text: str, words: dict[str, int], bigrams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word of a text: its own place, the last word's and their bigram's."""
-    unknown = len(words)
-    found = [words.get(w, unknown) for w in text.lower().split()]
-    own = np.array(found, dtype=np.int64)
-    last = np.r_[unknown + 1, own[:-1]] if len(own) else own
-    mixed = (last * (unknown + 2) + own).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return own, last, ((mixed >> np.uint64(32)) % np.uint64(bigrams)).astype(np.int64)
 
+def bigrams(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a text, in lower case: the key of the last word, its own and their bigram's."""
+    own = np.array([_keys[w] for w in (text or "").lower().split()], dtype=np.uint64)
+    last = np.concatenate([np.array([START], dtype=np.uint64), own])[: len(own)]
+    pair = (last << np.uint64(1) | last >> np.uint64(63)) ^ own
+    return last.view(np.int64), own.view(np.int64), pair.view(np.int64)
 
-@dataclass(frozen=True)
-class Model:
-    """Counts of single words, of words as the first of two, and of bigrams."""
 
-    single: np.ndarray
-    first: np.ndarray
-    double: np.ndarray
+def bigram_counts(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``last``, ``own``, and how often all documents (``n``) and those in ``target`` (``good``) have them."""
 
-    def loss(self, own: np.ndarray, last: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """The negative log-probability of each word after the last one."""
-        alone = (1 - UNIFORM_SHARE) * self.single[own] / max(1, self.single.sum()) + UNIFORM_SHARE / len(self.single)
-        together = self.double[pair] / np.maximum(1, self.first[last])
-        return -np.log(BIGRAM_SHARE * np.minimum(1, together) + (1 - BIGRAM_SHARE) * alone)
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts, good = batch.slice(start, TEXTS_AT_ONCE).columns
+                found = [bigrams(x.as_py()) for x in texts]
+                last, own, pair = (np.concatenate(x) for x in zip(*found, strict=True))
+                chosen = np.repeat(good.to_numpy(zero_copy_only=False), [len(x[0]) for x in found])
+                _, at, which, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+                n_good = np.bincount(which, weights=chosen, minlength=len(n)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (last[at], own[at], n, n_good)], ["last", "own", "n", "good"])
 
+    chosen = target.select("doc_id").distinct().withColumn("good", F.lit(True))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
+    found = texts.mapInArrow(counts, "last long, own long, n long, good long")
+    return found.groupBy("last", "own").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
 
-def matched_models(docs: DataFrame, words: dict[str, int], target: DataFrame, bigrams: int = BIGRAMS) -> tuple[Model, Model]:
-    """The target model, of documents with a ``doc_id`` in ``target``, and the background model of all.
 
-    Tasks count into tables of fixed size, and Spark adds the tables up by place.
-    """
-    known = docs.sparkSession.sparkContext.broadcast(words)
-    width = len(words) + 2
-    size = 2 * width + bigrams
+def _sums(table: DataFrame, n: str, good: str) -> tuple[int, int]:
+    row = table.agg(F.sum(n), F.sum(good)).first()
+    return row[0] or 0, row[1] or 0
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                own, last, pair = places(text.as_py() or "", known.value, bigrams)
-                np.add.at(sums, np.concatenate([own, width + last, 2 * width + pair]), 1)
-        used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["place", "n"])
-
-    texts = docs.select("doc_id", "text")
-    read = (texts.join(target.select("doc_id"), "doc_id", "left_semi"), texts)
-    parts = [x.select("text").mapInArrow(counts, "place long, n long").withColumn("model", F.lit(i)) for i, x in enumerate(read)]
-    total = parts[0].unionByName(parts[1]).groupBy("model", "place").agg(F.sum("n").alias("n")).toArrow()
-    model, place, n = (total[c].to_numpy() for c in ("model", "place", "n"))
-    models = []
-    for i in range(len(read)):
-        table = np.zeros(size, dtype=np.float32)
-        table[place[model == i]] = n[model == i]
-        models.append(Model(table[:width], table[width : 2 * width], table[2 * width :]))
-    return models[0], models[1]
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, size: int = VOCABULARY, bigrams: int = BIGRAMS) -> DataFrame:
+
+def bigram_losses(counts: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+    """``pair``, its count ``n``, and the loss of its second word under both models.
+
+    Words with a count under ``least`` are the unknown word, in either place of a bigram.
+    """
+    words = counts.groupBy("own").agg(F.sum("n").alias("own_n"), F.sum("good").alias("own_good"))
+    words = stored(words.where(F.col("own_n") >= least), "vocabulary")
+    known = words.select(F.col("own").alias("last")).unionByName(words.sparkSession.range(START, START + 1).toDF("last"))
+    firsts = counts.groupBy("last").agg(F.sum("n").alias("last_n"), F.sum("good").alias("last_good"))
+    firsts = stored(firsts.join(known, "last", "left_semi"), "first-words")
+    total, own, last = _sums(counts, "n", "good"), _sums(words, "own_n", "own_good"), _sums(firsts, "last_n", "last_good")
+    rest = {f"{name}_{model}": total[i] - x[i] for name, x in (("own", own), ("last", last)) for i, model in enumerate(("n", "good"))}
+
+    def word(name: str) -> Column:
+        return F.when(F.col(f"{name}_n").isNull(), F.lit(UNKNOWN)).otherwise(F.col(name)).alias(f"{name}_word")
+
+    marked = counts.join(words, "own", "left").join(firsts, "last", "left").select("*", word("last"), word("own")).na.fill(rest)
+    key = ["last_word", "own_word"]
+    unknown = marked.where((F.col("last_word") == UNKNOWN) | (F.col("own_word") == UNKNOWN))
+    unknown = unknown.groupBy(*key).agg(F.sum("n").alias("pair_n"), F.sum("good").alias("pair_good"))
+    width = words.count() + 2
+
+    def loss(i: int, model: str) -> Column:
+        alone = (1 - UNIFORM_SHARE) * F.col(f"own_{model}") / max(1, total[i]) + UNIFORM_SHARE / width
+        together = F.coalesce(f"pair_{model}", model) / F.greatest(F.lit(1), f"last_{model}")
+        return F.round(-UNIT * F.log(BIGRAM_SHARE * together + (1 - BIGRAM_SHARE) * alone)).cast("long")
+
+    pair = F.expr("(shiftleft(last, 1) | shiftrightunsigned(last, 63)) ^ own")
+    return marked.join(unknown, key, "left").select(
+        pair.alias("pair"), "n", loss(1, "good").alias("target"), loss(0, "n").alias("background")
+    )
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, least: int = LEAST_COUNT, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every row.
 
     ``docs`` has ``doc_id`` and ``text``; ``target`` has the ``doc_id`` of each good document. Losses
@@ -119,23 +130,55 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, size: int = VOC
     Texts without words and null texts have no losses and no score. Without any target
     document, that model knows nothing, and scores only tell common from rare words.
     """
-    words = {w: i for i, w in enumerate(vocabulary(docs, size))}
-    models = matched_models(docs, words, target, bigrams)
-    held = docs.sparkSession.sparkContext.broadcast((words, models))
-
-    @F.arrow_udf("n_words long, target_loss double, background_loss double")
-    def losses(texts: pa.Array) -> pa.Array:
-        known, (good, general) = held.value
+    counts = stored(bigram_counts(docs, target), "bigrams")
+    losses = stored(bigram_losses(counts, least), "bigram-losses")
+    often = F.col("n") * frequent >= _sums(counts, "n", "good")[0]
+    table = losses.where(often).select("pair", "target", "background").toArrow().sort_by("pair")
+    held = docs.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in table.column_names])
+
+    def looked_up(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bigrams of a text, their places among the frequent ones, and whether they are there."""
+        pair, known = bigrams(text)[2], held.value[0]
+        if not len(known):
+            return pair, np.zeros(len(pair), np.int64), np.zeros(len(pair), bool)
+        at = np.minimum(np.searchsorted(known, pair), len(known) - 1)
+        return pair, at, known[at] == pair
+
+    @F.arrow_udf("n_words long, n_rare long, target long, background long")
+    def frequent_part(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            at = places(text.as_py() or "", known, bigrams)
-            n = len(at[0])
-            means = [float(m.loss(*at).mean(dtype=np.float64)) if n else None for m in (good, general)]
-            rows.append({"n_words": n, "target_loss": means[0], "background_loss": means[1]})
-        kind = pa.struct([("n_words", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64())])
-        return pa.array(rows, kind)
-
-    scored = docs.select("doc_id", losses("text").alias("x")).select("doc_id", "x.*")
+            pair, at, there = looked_up(text.as_py())
+            sums = [int(x[at[there]].sum()) for x in held.value[1:]]
+            rows.append((len(pair), len(pair) - int(there.sum()), *sums))
+        columns = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+        return pa.StructArray.from_arrays([pa.array(x) for x in columns], ["n_words", "n_rare", "target", "background"])
+
+    def rare_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                keys, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                found = []
+                for text in texts:
+                    pair, _, there = looked_up(text.as_py())
+                    found.append(np.unique(pair[~there], return_counts=True))
+                key = np.repeat(keys.to_numpy(), [len(x[0]) for x in found])
+                pair, times = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, pair, times)], ["text_key", "pair", "times"])
+
+    key = F.xxhash64("text").alias("text_key")
+    rare = docs.select(key, "text").mapInArrow(rare_part, "text_key long, pair long, times long")
+    rare = rare.join(losses.where(~often).drop("n"), "pair").groupBy("text_key").agg(
+        # Equal texts add up under one key, which leaves the mean as it is.
+        *[(F.sum(F.col("times") * F.col(c)) / F.sum("times")).alias(f"rare_{c}") for c in ("target", "background")]
+    )
+    scored = docs.select("doc_id", key, frequent_part("text").alias("x")).select("doc_id", "text_key", "x.*")
+
+    def mean(name: str) -> Column:
+        total = F.col(name) + F.col("n_rare") * F.coalesce(f"rare_{name}", F.lit(0.0))
+        return F.when(F.col("n_words") > 0, total / F.col("n_words") / UNIT).alias(f"{name}_loss")
+
+    scored = scored.join(rare, "text_key", "left").select("doc_id", "n_words", mean("target"), mean("background"))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
