@@ -31,6 +31,9 @@ SURE = 0.05
 TEXT_FEATURES = 2048
 PAGE_FEATURES = 256
 WORDS_KEPT = 1 << 18
+#: Training ends when no part of the gradient is larger; the steps only bound a fit that never settles.
+SMALL = 1e-5
+MOST_STEPS = 20_000
 
 
 class WordFeatures(dict):
@@ -80,15 +83,24 @@ def page_features(facts: list[str]) -> np.ndarray:
     return row
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
-    """Logistic regression by accelerated gradient steps; the last weight is the bias."""
+def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, start: np.ndarray | None = None) -> np.ndarray:
+    """Logistic regression by accelerated gradient steps; the last weight is the bias.
+
+    Steps go on from ``start`` until no part of the gradient exceeds ``SMALL``. When a step
+    leads uphill, the next one starts without momentum.
+    """
     rows = np.c_[rows, np.ones(len(rows), np.float32)]
-    weights = ahead = np.zeros(rows.shape[1], np.float32)
-    for step in range(steps):
+    weights = ahead = np.zeros(rows.shape[1], np.float32) if start is None else start.astype(np.float32)
+    since = 0
+    for _ in range(MOST_STEPS):
         miss = 1 / (1 + np.exp(-np.clip(rows @ ahead, -30, 30))) - labels
         miss = miss.astype(np.float32)  # a wider type would copy the whole matrix in each step
-        new = ahead - np.float32(2) * (miss @ rows / np.float32(max(1, len(rows))) + np.float32(penalty) * ahead)
-        ahead = new + np.float32(step / (step + 3)) * (new - weights)
+        slope = miss @ rows / np.float32(max(1, len(rows))) + np.float32(penalty) * ahead
+        new = ahead - np.float32(2) * slope
+        if np.abs(slope).max() <= SMALL:
+            return new
+        since = 0 if slope @ (new - weights) > 0 else since + 1
+        ahead = new + np.float32(since / (since + 3)) * (new - weights)
         weights = new
     return weights
 
@@ -127,12 +139,13 @@ def co_train(text_rows: np.ndarray, page_rows: np.ndarray, labels: np.ndarray, r
     good = labels[taught].mean() if len(taught) else 0.5
     prior = float(np.log((labels[labelled].sum() + 1) / ((1 - labels[labelled]).sum() + 1)))
 
-    def trained(view: int) -> np.ndarray:
+    def trained(view: int, last: np.ndarray | None) -> np.ndarray:
         at = np.fromiter(known[view], dtype=np.int64)
-        return fit(views[view][at], np.fromiter(known[view].values(), dtype=np.float64))
+        return fit(views[view][at], np.fromiter(known[view].values(), dtype=np.float64), start=last)
 
+    weights: list[np.ndarray | None] = [None, None]
     for _ in range(rounds):
-        weights = [trained(view) for view in (0, 1)]
+        weights = [trained(view, weights[view]) for view in (0, 1)]
         for view, other in ((0, 1), (1, 0)):
             new = np.array([i for i in pool if i not in known[other]], dtype=np.int64)
             score = odds(views[view][new], weights[view])
@@ -141,7 +154,7 @@ def co_train(text_rows: np.ndarray, page_rows: np.ndarray, labels: np.ndarray, r
             lows, highs = order[: int(many * (1 - good))], order[len(order) - int(many * good) :]
             known[other].update({int(new[i]): 0 for i in lows if score[i] < -1})
             known[other].update({int(new[i]): 1 for i in highs if score[i] > 1})
-    weights = [trained(view) for view in (0, 1)]
+    weights = [trained(view, weights[view]) for view in (0, 1)]
     scales = [fit(odds(views[v][held], weights[v])[:, None] / 4, labels[held], 1e-3) / (4, 1) for v in (0, 1)]
     return CoTrained(weights[0], weights[1], scales[0], scales[1], prior)
 
