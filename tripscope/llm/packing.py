@@ -11,6 +11,7 @@ little.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from operator import attrgetter
@@ -29,6 +30,10 @@ GROUP_BYTES = 1 << 26
 WORDS_KEPT = 1 << 20
 #: The first character behind the Latin letters.
 LATIN_END = 0x250
+#: What keeps a word from being cut into runs of letters, digits and other signs: an apostrophe
+#: or special token may cross them, and some numerals and signs are told apart differently.
+AWKWARD = re.compile("['<\\s\u00b2\u00b3\u00b9\u00bc-\u00be]|[^\x00-\u024f]")
+RUNS = re.compile("[^\\W\\d_]+|\\d|[\\W_]+")
 
 _loaded: dict[str, object] = {}
 
@@ -77,8 +82,8 @@ class WordTokens(dict):
             found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         elif word.isalpha() and lower.isalpha():
             found = _packed(map(_id, self.model.tokenize(lower.translate(self.bytes))))
-        elif len(word) > 1 and word[-1] in ".," and word[-2].lower().isalpha():
-            found = self[word[:-1]] + self[word[-1]]
+        elif not AWKWARD.search(word.lower()) and len(runs := RUNS.findall(word)) > 1:
+            found = b"".join(map(self.__getitem__, runs))
         else:
             found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = found
