@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from operator import attrgetter
 
 import numpy as np
@@ -94,6 +95,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The words of a tokenizer file, kept from task to task in each Python process."""
+    return WordTokens(os.path.expandvars(path))
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE_TOKENS,
     id_column: str = "doc_id", text_column: str = "text",
@@ -107,7 +114,7 @@ def tokenized_pieces(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(os.path.expandvars(tokenizer))
+        words = word_tokens(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []

@@ -7,14 +7,13 @@ of all texts are put together by array operations.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripscope.llm.packing import WordTokens
+from tripscope.llm.packing import word_tokens
 
 #: Bytes of text that are tokenized at once.
 TEXT_BYTES = 1 << 23
@@ -46,7 +45,7 @@ class TextTokens:
     """Token ids of texts by the tokenizer in a local file (environment variables are filled in)."""
 
     def __init__(self, path: str):
-        self.words = WordTokens(os.path.expandvars(path))
+        self.words = word_tokens(path)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none), and how many belong to each text."""
