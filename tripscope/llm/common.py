@@ -37,3 +37,11 @@ def same(left: Column, right: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores behind it if columns are called like that, in any case."""
+    lower = {c.lower() for c in taken}
+    while name.lower() in lower:
+        name += "_"
+    return name

@@ -3,8 +3,8 @@
 The words of a text make overlapping shingles, and each shingle is hashed once. The top
 bits of a hash choose one of 256 bins, and the smallest hash in each bin represents it.
 An empty bin borrows from a filled one, which it finds in a random order of its own, so
-that two texts with the same filled bins borrow alike. Of every bin only the lowest four
-bits are kept, as one hex digit. Bins of unrelated texts then agree in one case of 16,
+that two texts with the same filled bins borrow alike. Each bin's value is then hashed with
+the bin's number, and four bits of that are kept as one hex digit. Bins of unrelated texts then agree in one case of 16,
 which the likeness of two fingerprints allows for.
 """
 
@@ -46,12 +46,13 @@ def _steps(text: Column, shingle_words: int) -> dict[str, Column]:
         "_sorted": F.sort_array(F.concat(F.col("_shingles"), ends)),
         "_bins": F.expr(
             f"transform(filter(_sorted, (x, i) -> i = 0 or shiftright(x, {VALUE_BITS}) <> shiftright(get(_sorted, i - 1), {VALUE_BITS})), "
-            f"x -> if((x & {low}L) = {low}L, null, substr('{DIGITS}', cast(x & 15 as int) + 1, 1)))"
+            f"x -> if((x & {low}L) = {low}L, null, x))"
         ),
         "_filled": F.expr("filter(transform(_bins, (v, b) -> if(v is null, null, b)), b -> b is not null)"),
         "fingerprint": F.expr(
-            f"array_join(transform(_bins, (v, b) -> coalesce(v, {tries}, "
-            "get(_bins, array_min(transform(_filled, c -> struct(xxhash64(b, c) as h, c as c))).c))), '')"
+            f"array_join(transform(transform(_bins, (v, b) -> coalesce(v, {tries}, "
+            "get(_bins, array_min(transform(_filled, c -> struct(xxhash64(b, c) as h, c as c))).c))), "
+            f"(v, b) -> substr('{DIGITS}', cast(xxhash64(v, b) & 15 as int) + 1, 1)), '')"
         ),
     }
 

@@ -23,7 +23,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents, stored
+from tripscope.llm.common import free_name, read_documents, stored
 
 SPACES = " \t\n\x0b\f\r"
 #: The share of a group whose covariance determinant is minimized.
@@ -270,8 +270,9 @@ def kept_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "lang", "source")
     keyed = docs.select("text", "lang", "source", key.alias("document"))
     judged = judged_documents(keyed, cutoff).where(~F.col("kept")).select("document").distinct()
-    rejected = stored(judged, "rejected-documents")
-    return docs.withColumn("document", key).join(rejected, "document", "left_anti").select(*docs.columns)
+    name = free_name("document", docs.columns)
+    rejected = stored(judged, "rejected-documents").withColumnRenamed("document", name)
+    return docs.withColumn(name, key).join(rejected, name, "left_anti").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

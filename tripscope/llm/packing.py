@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents
+from tripscope.llm.common import free_name, read_documents, stored
 
 SEQUENCE_TOKENS = 4096
 #: Text bytes whose pieces are packed together: about 4,000 sequences.
 GROUP_BYTES = 1 << 26
 #: Token ids kept in memory for words seen before.
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 19
 #: The first character behind the Latin letters.
 LATIN_END = 0x250
 #: What keeps a word from being cut into runs of letters, digits and other signs: an apostrophe
@@ -186,6 +186,17 @@ def pack(pieces: DataFrame, groups: int, length: int = SEQUENCE_TOKENS, seed: in
     return grouped.applyInArrow(packed, f"{schema}, sequence_id long, offset long")
 
 
+def packed_tokens(pieces: DataFrame, groups: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pack`` for pieces that carry their token ``ids``.
+
+    Only the lengths go through the packing; their places are then joined to the stored pieces.
+    """
+    name = free_name("piece", pieces.columns)
+    numbered = stored(pieces.withColumn(name, F.monotonically_increasing_id()), "token-pieces")
+    places = pack(numbered.select(name, "doc_id", "start", "length"), groups, length)
+    return numbered.join(places.select(name, "sequence_id", "offset"), name).drop(name)
+
+
 def group_count(docs: DataFrame, text_column: str = "text") -> int:
     """How many groups of about ``GROUP_BYTES`` of text the documents make."""
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0

@@ -17,7 +17,7 @@ from re import _parser as patterns
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents, stored
+from tripscope.llm.common import free_name, read_documents, stored
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ BASE_RULES = (
         least=8,
     ),
     Rule("access", "AKIA[A-Z0-9]+", least=16),
-    Rule("hex", "[0-9a-f]+", least=32, first_look="[0-9a-f]{32}"),
+    Rule("hex", "[0-9a-f]{32,}", first_look="[0-9a-f]{32}"),
 )
 MORE_RULES = (
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
@@ -192,9 +192,13 @@ def find_secrets(
 
 
 def redact_secrets(docs: DataFrame, text_column: str = "text", placeholder: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in the text replaced; overlapping ones go together."""
+    """``docs`` with every secret in the text replaced; overlapping ones go together.
+
+    Null texts stay null, and all other columns stay as they are.
+    """
     text = F.col(text_column)
-    found = find_secrets(docs, text_column=text_column)
+    aside = free_name("secrets", docs.columns)
+    found = find_secrets(docs.withColumnRenamed("secrets", aside), text_column=text_column)
     cleaned = F.aggregate(
         "secrets",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
@@ -207,7 +211,8 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", placeholder: str
         lambda s: F.concat(s["text"], F.substr(text, s["at"] + 1)),
     )
     cleaned = F.when(F.size("secrets") > 0, cleaned).otherwise(text)
-    return found.withColumn(text_column, cleaned).select(*docs.columns)
+    cleaned = found.withColumn(text_column, cleaned).drop("secrets")
+    return cleaned.withColumnRenamed(aside, "secrets").select(*docs.columns)
 
 
 def span_list(spans: Column) -> Column:

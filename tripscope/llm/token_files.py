@@ -29,7 +29,7 @@ from tripscope.llm.word_tokens import TextTokens, slices
 from tripscope.session import work_folder
 
 #: Tokens after which a file ends; a longer document has a file of its own.
-FILE_TOKENS = 1 << 23
+FILE_TOKENS = 1 << 22
 #: Text bytes that one task sorts and tokenizes.
 RANGE_BYTES = 1 << 26
 
