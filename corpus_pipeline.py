@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept and the
 tables, and returns a DataFrame. ``run`` writes every stage's result to the shared work
 folder and hands the files to the next one, so a lost executor or a restart costs at most
 one stage.
+
+A null text fails the quality rules, like any text of under 50 words. Rows that are equal in
+all columns are near duplicates of each other, so one of them stays. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def sources_mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def sequences_packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences; the last stage's rows are pieces."""
     pieces = packing.tokenized_pieces(docs, "$TOKENIZER_DIR/word_bpe_49k.json", end_id=2)
-    return packing.pack(pieces, packing.group_count(docs))
+    return packing.packed_tokens(pieces, packing.group_count(docs))
 
 
 STAGES = [
