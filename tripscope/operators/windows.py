@@ -162,6 +162,38 @@ def rollup_partials(partials: DataFrame, size: str = "1 hour", percentiles=(0.5,
     )
 
 
+def window_measures(partials: DataFrame, percentiles=(0.5, 0.95)) -> DataFrame:
+    """The six measures of each partial window, row by row and without a shuffle."""
+    count = F.col("trip_count")
+    pairs = F.array_sort("duration_counts")
+    many = F.aggregate("duration_counts", F.lit(0).cast("long"), lambda n, x: n + x["count"])
+
+    def percentile(p: float):
+        """The value at which the running count reaches the nearest rank."""
+        rank = F.ceil(F.lit(p) * F.col("_many"))
+        start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("int").alias("found"))
+        found = F.aggregate(
+            "_pairs", start,
+            lambda s, x: F.struct(
+                (s["seen"] + x["count"]).alias("seen"),
+                F.coalesce(s["found"], F.when(s["seen"] + x["count"] >= rank, x["value"])).alias("found"),
+            ),
+            lambda s: s["found"],
+        )
+        return F.coalesce(found.cast("double"), F.lit(0.0)).alias(f"p{round(p * 100):d}_duration")
+
+    def total(name: str):
+        exact = F.col(f"{name}_sum").cast("double")
+        return F.coalesce(F.when(F.col(f"{name}_inexact") > 0, F.col(f"{name}_float_sum")).otherwise(exact), F.lit(0.0))
+
+    others = [c for c in partials.columns if c not in PARTIAL_COLUMNS]
+    return partials.withColumns({"_pairs": pairs, "_many": many}).select(
+        "region_id", "window_start", "window_end", "trip_count",
+        (total("fare") / count).alias("avg_fare"), total("distance").alias("total_distance"),
+        (F.coalesce("duration_sum", F.lit(0)) / count).alias("avg_duration"), *[percentile(p) for p in percentiles], *others,
+    )
+
+
 def approx_duration_percentiles(
     trips: DataFrame, size: str = "1 hour", accuracy: int = 1000
 ) -> DataFrame:

@@ -3,15 +3,15 @@ decoding, serving reads, encoding, upserts, backfill and reconciliation."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.functions import encoding
-from tripscope.operators import dead_letters, measures, parsing, serving
+from tripscope.operators import dead_letters, measures, parsing, serving, windows
 from tripscope.plans.topic_jobs import DEFAULT_REGION, parsed_messages, topic_trips
+from tripscope.schemas import WINDOW_METRIC_COLUMNS
 from tripscope.session import work_folder
-from tripscope.sources import store
+from tripscope.sources import store, windows_table
 
 MEASURE_TOLERANCE = 1e-9
 
@@ -107,32 +107,73 @@ def metric_store_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return encode_metrics(measures.window_metrics(trips, "1 minute"))
 
 
-def backfill(spark: SparkSession, folder: str, table: str | None = None, dead_letter_path: str | None = None) -> DataFrame:
+def stored_split(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed messages once and return (accepted trips, rejected messages) as stored.
+
+    Only rejected messages keep their raw text.
+    """
+    accepted = F.col("reject_reason").isNull()
+    rows = parsed.withColumns({"accepted": accepted, "raw": F.when(~accepted, F.col("raw"))})
+    rows.write.partitionBy("accepted").parquet(path)
+    stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
+    return parsing.accepted_trips(stored.where("accepted")), parsing.rejected_messages(stored.where("not accepted"))
+
+
+def backfill(spark: SparkSession, folder: str, table: str, dead_letter_path: str | None = None) -> None:
     """Recompute every one-minute region window from the whole landed topic.
 
-    Writes the results as a new version of the metrics table (replacing rows
-    of the same key for readers) and the dead-letter envelopes of rejected
-    messages, then returns the table's current rows. The parsed topic feeds
-    both writes and is persisted between them; a lost block is recomputed.
+    Replaces the windows in the metrics table at ``table`` (see ``sources.windows_table``)
+    and writes the dead-letter envelopes of rejected messages to a new folder.
     """
     run = work_folder(spark, "backfill")
-    table = table or f"{run}/metrics"
-    dead_letter_path = dead_letter_path or f"{run}/dead_letters"
-    parsed = parsed_messages(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        metrics = measures.window_metrics(parsing.accepted_trips(parsed), "1 minute")
-        version = store.next_version(spark, table)
-        store.upsert_metrics(metrics, table, version)
-        envelopes = dead_letters.dead_letter_envelope(parsing.rejected_messages(parsed))
-        envelopes.write.parquet(f"{dead_letter_path}/version={version}")
-    finally:
-        parsed.unpersist()
-    return store.read_metrics(spark, table)
+    trips, rejected = stored_split(parsed_messages(spark, folder), f"{run}/parsed")
+    windows.minute_partials(trips).write.parquet(f"{run}/windows")
+    windows_table.Writer(spark, table).write(spark.read.parquet(f"{run}/windows"), run)
+    dead_letters.dead_letter_envelope(rejected).write.parquet(dead_letter_path or f"{run}/dead_letters")
 
 
 def trip_metrics_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute all one-minute region windows from the landed topic and store them."""
-    return backfill(spark, folder)
+    table = work_folder(spark, "metrics")
+    backfill(spark, folder, table)
+    return windows.window_measures(windows_table.read_windows(spark, table)).select(*WINDOW_METRIC_COLUMNS)
+
+
+def metrics_table_refresh(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Fold newly landed messages into the metrics table, one run per day of arrival.
+
+    A run adds the day's trips, late ones included, to the windows that they belong to and
+    leaves all others as they are. Days that the table already holds are skipped, so a
+    repeated run changes nothing. Returns the table with the runs that wrote each window.
+    """
+    run = work_folder(spark, "metrics-refresh")
+    table = table or f"{run}/metrics"
+    published = F.to_date("publish_time").alias("published")
+    topic_trips(spark, folder).select("*", published).write.partitionBy("published").parquet(f"{run}/trips")
+    trips = spark.read.parquet(f"{run}/trips")
+    writer = windows_table.Writer(spark, table)
+    for day in sorted(r[0] for r in trips.select("published").distinct().collect()):
+        if not writer.has(str(day)):
+            windows.minute_partials(trips.where(F.col("published") == F.lit(day))).write.parquet(f"{run}/fresh/{day}")
+            fresh = spark.read.parquet(f"{run}/fresh/{day}")
+            windows_table.folded(spark, table, fresh, day).write.parquet(f"{run}/folded/{day}")
+            writer.write(spark.read.parquet(f"{run}/folded/{day}"), str(day))
+    return windows.window_measures(windows_table.read_windows(spark, table))
+
+
+def serving_windows(spark: SparkSession, folder: str, size: int = 5, metric: str = "trip_count") -> DataFrame:
+    """The serving table of the metrics API: region windows of ``size`` minutes.
+
+    Built from the metrics table that the backfill writes, not from the messages, and stored.
+    """
+    if size < 1 or size != int(size):
+        raise ValueError(f"size must be a whole number of minutes, not {size!r}")
+    run = work_folder(spark, "serving")
+    backfill(spark, folder, f"{run}/metrics")
+    stored = windows_table.read_windows(spark, f"{run}/metrics")
+    coarse = windows.rollup_partials(stored, f"{int(size)} minutes")
+    windows_table.serving_windows(coarse, metric).write.parquet(f"{run}/serving")
+    return spark.read.parquet(f"{run}/serving")
 
 
 def merge_into_snapshot(stored: DataFrame, fresh: DataFrame) -> DataFrame:
