@@ -1,45 +1,56 @@
 """The streaming trip pipeline on Structured Streaming.
 
-    topic ─ parse ─┬─ rejected → dead-letter envelope → dead-letter sink
-                   └─ trips → 5-minute watermark → (clamped region, 1-minute window)
-                            → six measures → upsert into the metrics table
+    topic ─ parse ─ split table ─┬─ rejected → dead-letter envelope → dead-letter sink
+                                 └─ trips → 5-minute watermark → (clamped region, 1-minute window)
+                                          → six measures → upsert into the metrics table
 
-Metrics and dead letters are two queries with their own checkpoints; each
-reads the topic from the earliest offset (a broker delivers every partition
-and offset once; a landed table replayed as a topic must be free of copies), so a restart of either resumes from
-its own committed offsets and state, neither losing nor repeating output.
+One query reads the topic from the earliest offset, parses every message once and writes
+accepted trips and rejected messages to the split table, both in one committed batch. Two
+more queries read the committed files of that table as their stream. Each query has its own
+checkpoint, so a restart of any of them resumes from what it has committed, and no message
+is parsed, counted or reported twice. (A broker delivers every partition and offset once; a
+landed table replayed as a topic must be free of copies.)
 
 Windows are emitted once, in append mode, when the watermark passes their
 end; rows behind the watermark whose window is already closed are dropped by
-Spark's state eviction. Each micro-batch is upserted into the metrics table as
-its own version partition, overwritten on retry, so the sink is idempotent.
+Spark's state eviction. Emitted windows carry the time at which Spark planned their
+micro-batch as their version. A batch that is run again after a crash has the same time, so
+it repeats the same rows and never hides what another job wrote in between.
 
 Spark keeps one watermark for the whole query (the greatest event time seen
 minus the delay), so an idle topic partition does not hold it back and no
 idleness setting is needed.
 
-Parse outcomes are counted per micro-batch with ``observe`` and reported in
-the query progress under ``parse_outcomes``. The ``observe`` node also keeps
-the split's filter from being pushed into the parse, so each message is
-parsed once.
+Parse outcomes are counted per micro-batch with ``observe`` and reported in the progress of
+the splitting query under ``parse_outcomes``. The ``observe`` node also keeps filters from
+being pushed into the parse.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators import dead_letters, measures, parsing
-from tripscope.schemas import MESSAGE
+from tripscope.schemas import MESSAGE, TRIP
 from tripscope.session import use_utc
 from tripscope.sources import store
 
 WATERMARK_DELAY = "5 minutes"
 WINDOW_SIZE = "1 minute"
 
+#: A parsed message: a typed trip, or the raw text and the reason for its rejection.
+SPLIT = T.StructType(
+    [f for f in MESSAGE.fields if f.name in ("topic_partition", "msg_offset", "publish_time")]
+    + TRIP.fields
+    + [T.StructField("raw", T.StringType()), T.StructField("reject_reason", T.StringType()), T.StructField("accepted", T.BooleanType())]
+)
+
 
 def read_message_stream(
     spark: SparkSession,
@@ -121,16 +132,15 @@ def start_metrics_job(
 ) -> StreamingQuery:
     """Upsert each micro-batch's emitted windows into the metrics table.
 
-    Every batch takes a version above all earlier ones, also those of backfills and of
-    runs with another checkpoint, so the last write of a window wins. A replayed batch
-    repeats its rows under a later version. ``run_id`` only names the query.
+    ``run_id`` is stored with the windows that this run emits.
     """
+    versioned = metrics.withColumns({"run": F.lit(run_id), "version": F.unix_micros(F.current_timestamp())})
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_metrics(batch, table, store.next_version(batch.sparkSession, table))
+        store.append_versions(batch, table)
 
     writer = (
-        metrics.writeStream.outputMode("append")
+        versioned.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .queryName(f"trip_metrics_{run_id}")
@@ -146,53 +156,41 @@ def start_file_job(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger
     return (trigger or Trigger()).apply(writer).start()
 
 
-@dataclass
-class PipelineRun:
-    metrics: StreamingQuery
-    dead_letters: StreamingQuery
+def start_split_job(
+    messages: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Parse every message of a topic stream once and write the outcome to the split table.
 
-    def await_termination(self) -> None:
-        self.metrics.awaitTermination()
-        self.dead_letters.awaitTermination()
+    Accepted trips and rejected messages are parts of one table, so that each micro-batch
+    commits both or neither.
+    """
+    accepted = F.col("reject_reason").isNull()
+    parsed = parse_stream(messages).withColumns({"accepted": accepted, "raw": F.when(~accepted, F.col("raw"))})
+    writer = (
+        parsed.select(*SPLIT.names).writeStream.outputMode("append").partitionBy("accepted").format("parquet")
+        .option("path", path).option("checkpointLocation", checkpoint)
+    )
+    return (trigger or Trigger()).apply(writer).start()
 
 
-def start_trip_metrics_job(
-    spark: SparkSession,
-    source: str,
-    metrics_table: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
-    trigger: Trigger | None = None,
-    run_id: int = 0,
-) -> StreamingQuery:
-    """Read the topic, parse, and upsert closed one-minute region windows."""
-    parsed = parse_stream(read_message_stream(spark, source, fmt, options, max_files_per_trigger), "parse_outcomes")
-    return start_metrics_job(trip_metrics(parsed), metrics_table, checkpoint, trigger, run_id)
+def read_split_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The split table as a stream of parsed messages; only committed files are read."""
+    reader = spark.readStream.schema(SPLIT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    return reader.parquet(path)
 
 
 def start_dead_letter_job(
-    spark: SparkSession,
-    source: str,
-    dead_letter_path: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
-    trigger: Trigger | None = None,
-    sink_fmt: str = "parquet",
-    sink_options: dict[str, str] | None = None,
+    parsed: DataFrame, dead_letter_path: str, checkpoint: str, trigger: Trigger | None = None,
+    sink_fmt: str = "parquet", sink_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Read the topic, parse, and write an envelope for every rejected message.
+    """Write an envelope for every rejected message of a parsed stream.
 
     With ``sink_fmt="kafka"``, ``dead_letter_path`` names the dead-letter topic
     and the envelope is sent as both key and value (at least once); any file
     format writes the envelope rows under ``dead_letter_path`` exactly once.
     """
-    parsed = parse_stream(
-        read_message_stream(spark, source, fmt, options, max_files_per_trigger), "dead_letter_parse_outcomes"
-    )
     envelopes = dead_letter_stream(parsed)
     if sink_fmt == "kafka":
         writer = (
@@ -206,6 +204,26 @@ def start_dead_letter_job(
     return start_file_job(envelopes, dead_letter_path, checkpoint, trigger, sink_fmt)
 
 
+@dataclass
+class PipelineRun:
+    split: StreamingQuery
+    metrics: StreamingQuery
+    dead_letters: StreamingQuery
+
+    def await_termination(self) -> None:
+        for query in (self.split, self.metrics, self.dead_letters):
+            query.awaitTermination()
+
+    def outcomes(self) -> dict[str, int]:
+        """Messages of this run so far, in all and per parse outcome, from its latest progress reports."""
+        total: dict[str, int] = {}
+        for progress in self.split.recentProgress:
+            observed = progress["observedMetrics"].get("parse_outcomes")
+            for name, count in (observed.asDict() if observed else {}).items():
+                total[name] = total.get(name, 0) + count
+        return total
+
+
 def run_pipeline(
     spark: SparkSession,
     source: str,
@@ -218,15 +236,25 @@ def run_pipeline(
     trigger: Trigger | None = None,
     run_id: int = 0,
 ) -> PipelineRun:
-    """Start the metrics job and its dead-letter side job on one topic, each
-    with its own checkpoint under ``checkpoint_root``."""
-    metrics_query = start_trip_metrics_job(
-        spark, source, metrics_table, f"{checkpoint_root}/metrics", fmt, options, max_files_per_trigger, trigger, run_id
-    )
-    dead_query = start_dead_letter_job(
-        spark, source, dead_letter_path, f"{checkpoint_root}/dead_letters", fmt, options, max_files_per_trigger, trigger
-    )
-    return PipelineRun(metrics_query, dead_query)
+    """Start the three queries of the pipeline, or resume them from their checkpoints.
+
+    The split table lies under ``checkpoint_root``, beside the checkpoints. If the run ends
+    when its input is drained, the topic is split first; otherwise the other queries start
+    as soon as the split table has its first batch.
+    """
+    trigger = trigger or Trigger()
+    table = f"{checkpoint_root}/messages"
+    messages = read_message_stream(spark, source, fmt, options, max_files_per_trigger)
+    split = start_split_job(messages, table, f"{checkpoint_root}/split", trigger)
+    if trigger.available_now:
+        split.awaitTermination()
+    while split.isActive and not any(p["numInputRows"] for p in split.recentProgress):
+        time.sleep(0.5)
+    # A task of the splitting query writes up to two files: trips and rejected messages.
+    parsed = read_split_stream(spark, table, max_files_per_trigger and 2 * max_files_per_trigger)
+    metrics = start_metrics_job(trip_metrics(parsed), metrics_table, f"{checkpoint_root}/metrics", trigger, run_id)
+    letters = start_dead_letter_job(parsed, dead_letter_path, f"{checkpoint_root}/dead_letters", trigger)
+    return PipelineRun(split, metrics, letters)
 
 
 def topic_scan(messages: DataFrame) -> DataFrame:
