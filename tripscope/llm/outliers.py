@@ -23,7 +23,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import free_name, read_documents, stored
+from tripscope.llm.common import read_documents, stored
 
 SPACES = " \t\n\x0b\f\r"
 #: The share of a group whose covariance determinant is minimized.
@@ -226,14 +226,13 @@ def _bin(squared: Column) -> Column:
     return F.floor(32 * F.log1p(squared)).cast("int")
 
 
-def multivariate_outliers(table: DataFrame) -> DataFrame:
-    """``table`` with the squared ``distance`` of each row from its group's majority.
-
-    ``table`` has ``lang``, ``source`` and the counts of ``text_statistics``. Null
-    languages and sources are groups like others.
-    """
+def _with_features(table: DataFrame) -> DataFrame:
     groups = [F.to_json(F.struct(*c)).alias(name) for name, c in (("stratum", ("lang", "source")), ("language", ("lang",)))]
-    rows = stored(table.select("*", *_features(), *groups), "text-statistics")
+    return table.select("*", *_features(), *groups)
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """The centre and covariance of each language and source, from stored rows with features."""
     medians = rows.groupBy("stratum").agg(
         *[F.percentile(f, 0.5).cast("double").alias(f"m{i}") for i, f in enumerate(FEATURES)]
     )
@@ -243,7 +242,21 @@ def multivariate_outliers(table: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         near = rows.join(estimate, "stratum")
         estimate = stored(_estimate(near, _bin(_squared_distance()), SHARE), "robust-estimate")
-    return rows.join(estimate, "stratum").select(*table.columns, (_squared_distance() / CONSISTENCY).alias("distance"))
+    return estimate
+
+
+def multivariate_outliers(table: DataFrame) -> DataFrame:
+    """``table`` with the squared ``distance`` of each row from its group's majority.
+
+    ``table`` has ``lang``, ``source`` and the counts of ``text_statistics``. Null
+    languages and sources are groups like others.
+    """
+    rows = stored(_with_features(table), "text-statistics")
+    return rows.join(robust_estimates(rows), "stratum").select(*table.columns, (_squared_distance() / CONSISTENCY).alias("distance"))
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
 def judged_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -254,8 +267,7 @@ def judged_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     repeats. Such documents, null and empty texts among them, are rejected and stay out
     of the estimates. Others are kept up to a squared distance of ``cutoff``.
     """
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    table = stored(with_statistics(docs).drop("text").withColumn("base_failed", base), "document-statistics")
+    table = stored(with_statistics(docs).drop("text").withColumn("base_failed", _base_failed()), "document-statistics")
     judged = multivariate_outliers(table.where(~F.col("base_failed")))
     failed = table.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     both = judged.unionByName(failed)
@@ -265,14 +277,17 @@ def judged_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 def kept_documents(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of ``docs`` that ``judged_documents`` keeps, unchanged.
 
-    Rows with the same id, text, language and source share one verdict, and null equals null.
+    The statistics are taken once for the estimates and again for the verdicts, which costs
+    less than storing or shuffling the texts to join them with their verdicts.
     """
-    key = F.xxhash64("doc_id", "text", "lang", "source")
-    keyed = docs.select("text", "lang", "source", key.alias("document"))
-    judged = judged_documents(keyed, cutoff).where(~F.col("kept")).select("document").distinct()
-    name = free_name("document", docs.columns)
-    rejected = stored(judged, "rejected-documents").withColumnRenamed("document", name)
-    return docs.withColumn(name, key).join(rejected, name, "left_anti").select(*docs.columns)
+    carried = docs.select("text", "lang", "source", F.struct(*docs.columns).alias("document"))
+    table = with_statistics(carried).withColumn("base_failed", _base_failed())
+    counts = stored(table.drop("text", "document"), "document-statistics")
+    rows = stored(_with_features(counts.where(~F.col("base_failed"))), "text-statistics")
+    judged = _with_features(table).join(robust_estimates(rows), "stratum")
+    # One expression over both sides of the join, so that the statistics aren't taken once more to filter early.
+    kept = F.when(F.col("base_failed"), F.lit(False)).otherwise(_squared_distance() / CONSISTENCY <= cutoff)
+    return judged.where(kept).select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
