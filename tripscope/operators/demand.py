@@ -76,6 +76,30 @@ def demand_model(history: DataFrame, until: dt.date, days: int = 7) -> DataFrame
     return _every_hour(history).join(means, ["region_id", "hour"], "left").na.fill(0.0, ["forecast"])
 
 
+def best_days(history: DataFrame, until: dt.date, choices: tuple[int, ...] = (1, 3, 7), tested: int = 3) -> int:
+    """How many days a forecast for ``until`` should average.
+
+    Each choice forecasts the last ``tested`` days of the history from the days before them;
+    the least squared error wins. One day repeats the day before, which follows steady
+    growth best, and more days even out chance.
+    """
+    first = history.agg(F.min(F.to_date("hour_start"))).first()[0]
+    days = [until - dt.timedelta(days=n) for n in range(1, tested + 1)]
+    days = [d for d in days if first is not None and d > first]
+    if not days:
+        return max(choices)
+    errors = None
+    for day in days:
+        earlier = history.where(F.to_date("hour_start") < F.lit(day))
+        actual = history.where(F.to_date("hour_start") == F.lit(day)).select("region_id", F.hour("hour_start").alias("hour"), "trips")
+        for choice in choices:
+            expected = demand_model(earlier, day, choice).join(actual, ["region_id", "hour"], "left").na.fill(0, ["trips"])
+            error = expected.select(F.lit(choice).alias("days"), F.pow(F.col("forecast") - F.col("trips"), 2).alias("error"))
+            errors = error if errors is None else errors.unionByName(error)
+    found = {r["days"]: r["error"] for r in errors.groupBy("days").agg(F.sum("error").alias("error")).collect()}
+    return min(choices, key=lambda c: (found.get(c, 0.0), -c))
+
+
 def forecast_errors(hourly: DataFrame, forecast: DataFrame) -> DataFrame:
     """The forecast's squared error beside that of repeating the day before; one row."""
     before = hourly.select(

@@ -3,6 +3,7 @@ decoding, serving reads, encoding, upserts, backfill and reconciliation."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,19 +191,26 @@ def merge_into_snapshot(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_store_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge a recomputation of all one-minute windows into the stored snapshot
-    and write the merged table.
+    and write the merged table to ``target``, a new folder if not given.
 
-    The merged snapshot is a deterministic function of its inputs (sums are
-    exact), so a retried write produces the same table.
+    A snapshot that ``target`` holds already stays as it is, so a retried write of the same
+    rows changes nothing; other rows need another target.
     """
+    path = target or work_folder(spark, "store-snapshot")
+    schema = "store_key string, store_value string, from_new boolean"
+    try:
+        if not spark.read.schema(schema).parquet(path).isEmpty():
+            return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     trips = topic_trips(spark, folder)
     fresh = encode_metrics(measures.window_metrics(trips, "1 minute"))
     merged = merge_into_snapshot(store.read_store(spark, folder), fresh)
-    path = work_folder(spark, "store-snapshot")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    merged.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _close(a: F.Column, b: F.Column) -> F.Column:
