@@ -173,12 +173,14 @@ def start_split_job(
     return (trigger or Trigger()).apply(writer).start()
 
 
-def read_split_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The split table as a stream of parsed messages; only committed files are read."""
-    reader = spark.readStream.schema(SPLIT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(path)
+def read_split_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The split table as a stream of parsed messages; only committed files are read.
+
+    A micro-batch takes all files that were committed since the last one. A limit could part
+    the files of one splitting batch, which hold messages of the same time; the first of them
+    would then move the watermark past trips in the others.
+    """
+    return spark.readStream.schema(SPLIT).parquet(path)
 
 
 def start_dead_letter_job(
@@ -250,8 +252,7 @@ def run_pipeline(
         split.awaitTermination()
     while split.isActive and not any(p["numInputRows"] for p in split.recentProgress):
         time.sleep(0.5)
-    # A task of the splitting query writes up to two files: trips and rejected messages.
-    parsed = read_split_stream(spark, table, max_files_per_trigger and 2 * max_files_per_trigger)
+    parsed = read_split_stream(spark, table)
     metrics = start_metrics_job(trip_metrics(parsed), metrics_table, f"{checkpoint_root}/metrics", trigger, run_id)
     letters = start_dead_letter_job(parsed, dead_letter_path, f"{checkpoint_root}/dead_letters", trigger)
     return PipelineRun(split, metrics, letters)
