@@ -1,33 +1,38 @@
 """A quality classifier from few labels, by co-training two views of a document.
 
 One classifier reads the text: its words and their shapes. The other sees only what is
-known about the page: language, source, length and layout. Each round, either one labels
-the unlabelled documents it is surest about for the other to learn from. At the end both are
-calibrated on labelled documents that neither was trained on, and their odds are combined.
+known about the page: language, source, length and layout. Each round, both judge every
+unlabelled document, and either one labels those it is surest about for the other to learn
+from. At the end both are calibrated on labelled documents that neither was trained on, and
+their odds are combined.
 
-Training takes a bounded sample; the result scores every document.
+Texts are read once, into a table of features that all rounds and the final scores share.
+Only the documents that a view learns from reach Spark's driver; parameters bound their number.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.common import read_documents
+from tripscope.llm.common import read_documents, stored
 from tripscope.sources.tables import read_table
 
-#: Labelled and unlabelled documents used for training, at most.
+#: Labelled documents used for training, at most.
 LABELLED = 4000
-UNLABELLED = 4000
 ROUNDS = 5
-#: Share of the unlabelled documents that each view labels for the other in a round.
-SURE = 0.05
+#: Unlabelled documents that each view labels for the other in a round, at most.
+TAUGHT = 200
+#: Least log-odds, for or against, at which a view is sure enough to teach.
+SURE = 1.0
 TEXT_FEATURES = 2048
 PAGE_FEATURES = 256
 WORDS_KEPT = 1 << 18
@@ -51,36 +56,69 @@ class WordFeatures(dict):
 _words = WordFeatures()
 
 
-def text_features(text: str | None) -> np.ndarray:
-    """Damped counts of hashed words and shapes, scaled to length one."""
-    at = [place for word in (text or "").split() for place in _words[word]]
-    counts = np.log1p(np.bincount(np.array(at, dtype=np.int64), minlength=TEXT_FEATURES))
-    return (counts / max(1.0, np.linalg.norm(counts))).astype(np.float32)
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """The places of each text's hashed words and shapes, and how often each occurs."""
+    places, times = [], []
+    for text in texts:
+        at = [place for word in (text.as_py() or "").split() for place in _words[word]]
+        counts = np.bincount(np.array(at, dtype=np.int64), minlength=TEXT_FEATURES)
+        places.append(np.flatnonzero(counts))
+        times.append(counts[places[-1]])
+    ends = pa.array(np.cumsum([0, *map(len, places)]), pa.int32())
+    flat = [np.concatenate([*x, np.zeros(0, np.int64)]) for x in (places, times)]
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x, t)) for x, t in zip(flat, (pa.int16(), pa.int32()), strict=True)]
+    return pa.StructArray.from_arrays(lists, ["places", "times"])
 
 
-def page_columns() -> list[Column]:
-    """What is known about a page, as words: language, source and sizes by powers of two."""
+def text_features(text: str) -> Column:
+    """``places`` and ``times`` of the words and shapes in the column ``text``."""
+    return F.arrow_udf(_word_counts, "places array<smallint>, times array<int>")(text)
+
+
+def page_features() -> Column:
+    """The places of what is known about a page: language, source and sizes by powers of two."""
     text = F.coalesce(F.col("text"), F.lit(""))
     chars, lines = F.length(text), F.regexp_count(text, F.lit("\n")) + 1
 
     def power(name: str, value: Column) -> Column:
         return F.concat(F.lit(name), F.floor(2 * F.log2(value + 1)).cast("string"))
 
-    return [
+    facts = F.array(
         F.concat(F.lit("lang "), F.coalesce("lang", F.lit("?"))),
         F.concat(F.lit("source "), F.coalesce("source", F.lit("?"))),
         power("chars ", chars),
         power("lines ", lines),
         power("line length ", chars / lines),
         power("bytes ", 100 * (F.octet_length(text) - chars) / F.greatest(F.lit(1), chars)),
-    ]
+    )
+    return F.array_distinct(F.transform(facts, lambda x: F.pmod(F.xxhash64(x), F.lit(PAGE_FEATURES)).cast("smallint")))
 
 
-def page_features(facts: list[str]) -> np.ndarray:
-    """One place per fact, scaled to length one."""
-    row = np.zeros(PAGE_FEATURES, dtype=np.float32)
-    row[[xxhash.xxh32_intdigest(x) % PAGE_FEATURES for x in facts]] = 1 / np.sqrt(len(facts))
-    return row
+@dataclass(frozen=True)
+class ViewRows:
+    """Documents as one view sees them: the features that each has, in flat arrays."""
+
+    many: int
+    row: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, places: pa.ListArray, times: pa.ListArray | None = None) -> ViewRows:
+        """Damped counts, scaled to length one; without ``times`` every feature counts once."""
+        row = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy(zero_copy_only=False))
+        place = places.flatten().to_numpy()
+        value = np.log1p(np.ones(len(place)) if times is None else times.flatten().to_numpy())
+        length = np.sqrt(np.bincount(row, value**2, len(places)))
+        return cls(len(places), row, place, value / np.maximum(1.0, length)[row])
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.place], self.many) + weights[-1]
+
+    def matrix(self, width: int) -> np.ndarray:
+        found = np.zeros((self.many, width), np.float32)
+        found[self.row, self.place] = self.value
+        return found
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, start: np.ndarray | None = None) -> np.ndarray:
@@ -105,10 +143,6 @@ def fit(rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, start: np.n
     return weights
 
 
-def odds(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return rows @ weights[:-1] + weights[-1]
-
-
 @dataclass(frozen=True)
 class CoTrained:
     """Weights of both views, their calibration (slope and offset), and the prior odds."""
@@ -119,57 +153,94 @@ class CoTrained:
     page_scale: np.ndarray
     prior: float
 
-    def calibrated(self, text_rows: np.ndarray, page_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def calibrated(self, text_rows: ViewRows, page_rows: ViewRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log-odds by text, by page and by both: independent views add up beyond the prior."""
-        text = odds(text_rows, self.text) * self.text_scale[0] + self.text_scale[1]
-        page = odds(page_rows, self.page) * self.page_scale[0] + self.page_scale[1]
+        text = text_rows.odds(self.text) * self.text_scale[0] + self.text_scale[1]
+        page = page_rows.odds(self.page) * self.page_scale[0] + self.page_scale[1]
         return text, page, text + page - self.prior
 
 
-def co_train(text_rows: np.ndarray, page_rows: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
-    """Train on rows of both views; ``labels`` are 1, 0 or -1 for unlabelled.
+def _matrices(table: pa.Table) -> list[np.ndarray]:
+    """The rows of a collected feature table as each view sees them."""
+    words, page = table["words"].combine_chunks(), table["page"].combine_chunks()
+    return [ViewRows.of(*words.flatten()).matrix(TEXT_FEATURES), ViewRows.of(page).matrix(PAGE_FEATURES)]
+
+
+def view_odds(features: DataFrame, text: np.ndarray, page: np.ndarray) -> DataFrame:
+    """``doc_id`` and each view's log-odds, ``by_text`` and ``by_page``, of every row."""
+
+    @F.arrow_udf("by_text double, by_page double")
+    def both(places: pa.Array, times: pa.Array, facts: pa.Array) -> pa.Array:
+        found = ViewRows.of(places, times).odds(text), ViewRows.of(facts).odds(page)
+        # Rounded, so that equal rows tie whatever the order of their sums.
+        return pa.StructArray.from_arrays([pa.array(np.round(x, 5)) for x in found], ["by_text", "by_page"])
+
+    return features.select("doc_id", both("words.places", "words.times", "page").alias("x")).select("doc_id", "x.*")
+
 
-    A random third of the labelled rows is kept for calibration. Each class needs a few rows.
+def surest(odds: DataFrame, known: list[set[int]], good: float, taught: int) -> DataFrame:
+    """What each view teaches the other: ``doc_id``, the ``view`` that learns and the ``label``.
+
+    Each class gets the part of ``taught`` that it has among the labels (``good`` is that of the
+    good ones), less where the view is not sure. Documents that the learner knows are left out.
     """
-    labelled = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
-    held, taught = np.split(labelled, [len(labelled) // 3])
-    views = (text_rows, page_rows)
-    known = [{int(i): int(labels[i]) for i in taught} for _ in views]
-    pool = np.flatnonzero(labels < 0)
-    good = labels[taught].mean() if len(taught) else 0.5
-    prior = float(np.log((labels[labelled].sum() + 1) / ((1 - labels[labelled]).sum() + 1)))
-
-    def trained(view: int, last: np.ndarray | None) -> np.ndarray:
-        at = np.fromiter(known[view], dtype=np.int64)
-        return fit(views[view][at], np.fromiter(known[view].values(), dtype=np.float64), start=last)
+    picks = []
+    for learner, by in ((1, F.col("by_text")), (0, F.col("by_page"))):
+        new = odds.where(~F.col("doc_id").isin(known[learner]))
+        for label, doubt, many in ((0, by, int(taught * (1 - good))), (1, -by, int(taught * good))):
+            first = new.where(doubt < -SURE).orderBy(doubt, F.xxhash64("doc_id"), "doc_id").limit(many)
+            picks.append(first.select("doc_id", F.lit(learner).alias("view"), F.lit(label).alias("label")))
+    return reduce(DataFrame.unionByName, picks)
+
+
+def co_train(sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: int = TAUGHT) -> CoTrained:
+    """Train both views on the labelled ``sample`` and on what they teach each other from ``pool``.
 
+    A random third of the sample is kept for calibration. Each class needs a few rows. Training
+    ends early when neither view has anything left to teach.
+    """
+    labels, rows = sample["label"].to_numpy().astype(np.float64), _matrices(sample)
+    held, own = np.split(np.random.default_rng(0).permutation(len(labels)), [len(labels) // 3])
+    good = labels[own].mean() if len(own) else 0.5
+    learned = [[(view[own], labels[own])] for view in rows]
+    known: list[set[int]] = [set(), set()]
     weights: list[np.ndarray | None] = [None, None]
+
+    def trained(view: int) -> np.ndarray:
+        seen, marks = (np.concatenate(x) for x in zip(*learned[view], strict=True))
+        return fit(seen, marks, start=weights[view])
+
     for _ in range(rounds):
-        weights = [trained(view, weights[view]) for view in (0, 1)]
-        for view, other in ((0, 1), (1, 0)):
-            new = np.array([i for i in pool if i not in known[other]], dtype=np.int64)
-            score = odds(views[view][new], weights[view])
-            order, many = np.argsort(score), int(SURE * len(pool))
-            # As many of each class as it has among the labels, if the view is sure of them.
-            lows, highs = order[: int(many * (1 - good))], order[len(order) - int(many * good) :]
-            known[other].update({int(new[i]): 0 for i in lows if score[i] < -1})
-            known[other].update({int(new[i]): 1 for i in highs if score[i] > 1})
-    weights = [trained(view, weights[view]) for view in (0, 1)]
-    scales = [fit(odds(views[v][held], weights[v])[:, None] / 4, labels[held], 1e-3) / (4, 1) for v in (0, 1)]
+        weights = [trained(view) for view in (0, 1)]
+        picks = surest(stored(view_odds(pool, *weights), "view-odds"), known, good, taught)
+        # At most twice ``taught`` picks.
+        found = pool.join(F.broadcast(picks), "doc_id").orderBy("doc_id", "view").toArrow()
+        if not len(found):
+            break
+        for view, seen in enumerate(_matrices(found)):
+            new = found["view"].to_numpy() == view
+            learned[view].append((seen[new], found["label"].to_numpy()[new]))
+            known[view].update(found["doc_id"].to_numpy()[new].tolist())
+    weights = [trained(view) for view in (0, 1)]
+    raw = [(x[held] @ w[:-1] + w[-1])[:, None] for x, w in zip(rows, weights, strict=True)]
+    scales = [fit(x / 4, labels[held], 1e-3) / (4, 1) for x in raw]
+    prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     return CoTrained(weights[0], weights[1], scales[0], scales[1], prior)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> DataFrame:
-    """A bounded, repeatable random sample: ``text``, ``facts`` and ``label`` (-1: none)."""
-    by_hash = (F.xxhash64(F.lit(7), "doc_id"), "doc_id")
+def labelled_sample(features: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """A bounded, repeatable random sample of the labelled documents, with ``label`` 1 (good) or 0."""
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1).otherwise(0)
     chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
-    chosen = chosen.orderBy(*by_hash).limit(labelled)
-    others = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = others.distinct().orderBy(*by_hash).limit(unlabelled).withColumn("label", F.lit(-1))
-    sample = F.broadcast(chosen.unionByName(others))  # at most labelled + unlabelled rows
-    picked = docs.join(sample, "doc_id").dropDuplicates(["doc_id"])
-    return picked.select("doc_id", "text", F.array(*page_columns()).alias("facts"), "label").orderBy("doc_id")
+    chosen = chosen.orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id").limit(most)
+    picked = features.join(F.broadcast(chosen), "doc_id")
+    return picked.groupBy("doc_id").agg(F.min(F.struct("page", "words", "label")).alias("x")).select("doc_id", "x.*").orderBy("doc_id")
+
+
+def unlabelled_pool(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents without a label. Equal texts count once, so that copies don't crowd out others."""
+    others = features.where("doc_id is not null").join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
+    return others.groupBy("text_key").agg(F.min(F.struct("doc_id", "page", "words")).alias("x")).select("x.*")
 
 
 def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
@@ -179,28 +250,18 @@ def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFr
     good quality. Null texts count as empty and missing facts as unknown. Without any
     label both views are undecided: all scores are 0.5.
     """
-
-    @F.arrow_udf("array<float>")
-    def features(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(x.as_py()) for x in texts], pa.list_(pa.float32()))
-
-    sample = training_sample(docs, labels).select(features("text").alias("row"), "facts", "label").toArrow()
-    text_rows = np.array(sample["row"].combine_chunks().flatten()).reshape(-1, TEXT_FEATURES)
-    page_rows = np.array([page_features(x) for x in sample["facts"].to_pylist()]).reshape(-1, PAGE_FEATURES)
-    model = docs.sparkSession.sparkContext.broadcast(co_train(text_rows, page_rows, sample["label"].to_numpy()))
+    key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    features = stored(docs.select("doc_id", key, page_features().alias("page"), text_features("text").alias("words")), "features")
+    pool = stored(unlabelled_pool(features, labels), "unlabelled")
+    model = co_train(labelled_sample(features, labels).toArrow(), pool)
 
     @F.arrow_udf("text_score double, page_score double, score double")
-    def scores(texts: pa.Array, facts: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(texts), 512):
-            part = slice(start, start + 512)
-            rows = np.array([text_features(x.as_py()) for x in texts[part]])
-            pages = np.array([page_features(x) for x in facts[part].to_pylist()])
-            found.append(np.array(model.value.calibrated(rows, pages)))
-        chances = 1 / (1 + np.exp(-np.clip(np.concatenate(found, axis=1), -30, 30))) if found else np.zeros((3, 0))
+    def scores(places: pa.Array, times: pa.Array, facts: pa.Array) -> pa.Array:
+        found = np.array(model.calibrated(ViewRows.of(places, times), ViewRows.of(facts)))
+        chances = 1 / (1 + np.exp(-np.clip(found, -30, 30)))
         return pa.StructArray.from_arrays([pa.array(x) for x in chances], ["text_score", "page_score", "score"])
 
-    scored = docs.select("doc_id", scores("text", F.array(*page_columns())).alias("x")).select("doc_id", "x.*")
+    scored = features.select("doc_id", scores("words.places", "words.times", "page").alias("x")).select("doc_id", "x.*")
     return scored.withColumn("kept", F.col("score") >= least)
 
 
