@@ -47,7 +47,10 @@ class WordFeatures(dict):
     def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) >= WORDS_KEPT:
             self.clear()
-        shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d+", "0", word))
+        if word.isalpha():
+            shape = "A" if word[0].isupper() else "a"
+        else:
+            shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d+", "0", word))
         found = tuple(xxhash.xxh32_intdigest(x) % TEXT_FEATURES for x in (word.lower(), f"shape {shape}"))
         self[word] = found
         return found
@@ -199,6 +202,7 @@ def co_train(sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: in
     A random third of the sample is kept for calibration. Each class needs a few rows. Training
     ends early when neither view has anything left to teach.
     """
+    sample = sample.sort_by("doc_id")
     labels, rows = sample["label"].to_numpy().astype(np.float64), _matrices(sample)
     held, own = np.split(np.random.default_rng(0).permutation(len(labels)), [len(labels) // 3])
     good = labels[own].mean() if len(own) else 0.5
@@ -214,7 +218,7 @@ def co_train(sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: in
         weights = [trained(view) for view in (0, 1)]
         picks = surest(stored(view_odds(pool, *weights), "view-odds"), known, good, taught)
         # At most twice ``taught`` picks.
-        found = pool.join(F.broadcast(picks), "doc_id").orderBy("doc_id", "view").toArrow()
+        found = pool.join(F.broadcast(picks), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("view", "ascending")])
         if not len(found):
             break
         for view, seen in enumerate(_matrices(found)):
@@ -234,7 +238,7 @@ def labelled_sample(features: DataFrame, labels: DataFrame, most: int = LABELLED
     chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min(good).alias("label"))
     chosen = chosen.orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id").limit(most)
     picked = features.join(F.broadcast(chosen), "doc_id")
-    return picked.groupBy("doc_id").agg(F.min(F.struct("page", "words", "label")).alias("x")).select("doc_id", "x.*").orderBy("doc_id")
+    return picked.groupBy("doc_id").agg(F.min(F.struct("page", "words", "label")).alias("x")).select("doc_id", "x.*")
 
 
 def unlabelled_pool(features: DataFrame, labels: DataFrame) -> DataFrame:
