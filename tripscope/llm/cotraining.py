@@ -31,6 +31,8 @@ LABELLED = 4000
 ROUNDS = 5
 #: Unlabelled documents that each view labels for the other in a round, at most.
 TAUGHT = 200
+#: And at most this share of them, so that in small tables too only the surest are taught.
+TAUGHT_SHARE = 0.05
 #: Least log-odds, for or against, at which a view is sure enough to teach.
 SURE = 1.0
 TEXT_FEATURES = 2048
@@ -257,7 +259,8 @@ def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFr
     key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
     features = stored(docs.select("doc_id", key, page_features().alias("page"), text_features("text").alias("words")), "features")
     pool = stored(unlabelled_pool(features, labels), "unlabelled")
-    model = co_train(labelled_sample(features, labels).toArrow(), pool)
+    taught = min(TAUGHT, int(TAUGHT_SHARE * pool.count()))
+    model = co_train(labelled_sample(features, labels).toArrow(), pool, taught=taught)
 
     @F.arrow_udf("text_score double, page_score double, score double")
     def scores(places: pa.Array, times: pa.Array, facts: pa.Array) -> pa.Array:
