@@ -1,5 +1,6 @@
 """The analysis cube against plain Python."""
 
+import datetime
 import itertools
 import json
 import math
@@ -53,6 +54,19 @@ def test_ids_in_several_cells_count_once_in_subtotals(spark):
     assert trip_cube.trip_cube(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_messages_are_decoded_once_for_the_cube(spark, scratch):
+    """Messages made up for the test."""
+    body = {"trip_id": "t1", "region_id": 5, "event_time": "2026-03-01T10:00:00Z", "fare": 9.5, "duration": 600, "distance": 2.5}
+    bodies = [json.dumps(body | {"vehicle_type": "luxury"}), json.dumps(body | {"region_id": 500}), "no object"]
+    rows = [(0, i, "5", text) for i, text in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "topic_partition int, msg_offset long, msg_key string, msg_value string")
+    table.selectExpr("*", "timestamp'2026-03-01 10:00:01' as publish_time").write.parquet(f"{scratch}/trip_messages.parquet")
+    cube = capacity_jobs.trip_analysis_cube(spark, scratch)
+    check(cube, plain_cube([(datetime.date(2026, 3, 1), 5, "luxury", "unknown", "t1", 9.5, 2.5, 600)]))
+    decoded = spark.read.parquet(cube.inputFiles()[0].rsplit("/cube/", 1)[0] + "/decoded")
+    assert sorted((r["msg_offset"], r["decoded"]) for r in decoded.collect()) == [(0, True), (1, False), (2, False)]
+
+
 def test_kinds_of_odd_messages(spark):
     """Message bodies made up for the test."""
     bodies = {

@@ -16,15 +16,15 @@ _SUMS = ["trips", "revenue", "distance", "duration"]
 def with_trip_kinds(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``vehicle_type`` and ``payment_method`` from the message bodies; other values are ``unknown``."""
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    kinds = F.from_json(value_col, "vehicle_type string, payment_method string", options)
+    read = messages.withColumn("_kinds", F.from_json(value_col, "vehicle_type string, payment_method string", options))
 
     def kind(name: str, allowed: tuple[str, ...]) -> Column:
-        value = kinds.getField(name)
+        value = F.col("_kinds").getField(name)
         return F.when(value.isin(*allowed), value).otherwise(UNKNOWN)
 
-    return messages.withColumns(
+    return read.withColumns(
         {"vehicle_type": kind("vehicle_type", VEHICLE_TYPES), "payment_method": kind("payment_method", PAYMENT_METHODS)}
-    )
+    ).drop("_kinds")
 
 
 def trip_cube(trips: DataFrame) -> DataFrame:
