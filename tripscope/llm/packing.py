@@ -62,12 +62,16 @@ class WordTokens(dict):
     Such a tokenizer gives a text the ids of its space-separated words, one after
     another. Most words come up again and again, and a new one of Latin letters
     alone can go straight to the BPE model, past the steps that find letters.
+
+    When half of ``WORDS_KEPT`` words are held, they become the earlier ones, from which
+    words that come up again are taken over. So frequent words are never tokenized anew.
     """
 
     def __init__(self, path: str):
         from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = load_tokenizer(path)
         self.model = self.tokenizer.model
         to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -75,21 +79,24 @@ class WordTokens(dict):
         self.bytes = {ord(x): to_bytes(x)[0][0] for x in letters}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
+        if len(self) >= WORDS_KEPT // 2:
+            self.earlier = dict(self)
             self.clear()
-        if word.isalpha() and (lower := word.lower()).isascii():
-            found = _packed(map(_id, self.model.tokenize(lower)))
-        elif ord(max(word, default=" ")) >= LATIN_END:
-            found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        elif word.isalpha() and lower.isalpha():
-            found = _packed(map(_id, self.model.tokenize(lower.translate(self.bytes))))
-        elif not AWKWARD.search(word.lower()) and len(runs := RUNS.findall(word)) > 1:
-            found = b"".join(map(self.__getitem__, runs))
-        else:
-            found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = found
+        found = self.earlier.pop(word, None)
+        self[word] = found = self._tokens(word) if found is None else found
         return found
 
+    def _tokens(self, word: str) -> bytes:
+        if word.isalpha() and (lower := word.lower()).isascii():
+            return _packed(map(_id, self.model.tokenize(lower)))
+        if ord(max(word, default=" ")) >= LATIN_END:
+            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if word.isalpha() and lower.isalpha():
+            return _packed(map(_id, self.model.tokenize(lower.translate(self.bytes))))
+        if not AWKWARD.search(word.lower()) and len(runs := RUNS.findall(word)) > 1:
+            return b"".join(map(self.__getitem__, runs))
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit numbers in the machine's (little-endian) order."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
