@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from tripscope.llm.common import read_documents, stored
 from tripscope.llm.word_tokens import slices, spans
 
-TEXT_BYTES = 1 << 21
+TEXT_BYTES = 1 << 20
 #: Aligned words kept in memory.
-WORDS_KEPT = 3 << 17
+WORDS_KEPT = 3 << 16
 #: The most pairs that are broadcast; the others are joined by a shuffle.
 FREQUENT_PAIRS = 1 << 17
 #: The most texts that are broadcast because many documents share them.
