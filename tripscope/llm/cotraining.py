@@ -172,7 +172,7 @@ def _matrices(table: pa.Table) -> list[np.ndarray]:
 
 
 def view_odds(features: DataFrame, text: np.ndarray, page: np.ndarray) -> DataFrame:
-    """``doc_id`` and each view's log-odds, ``by_text`` and ``by_page``, of every row."""
+    """``doc_id``, ``text_key`` and each view's log-odds, ``by_text`` and ``by_page``, of every row."""
 
     @F.arrow_udf("by_text double, by_page double")
     def both(places: pa.Array, times: pa.Array, facts: pa.Array) -> pa.Array:
@@ -180,7 +180,7 @@ def view_odds(features: DataFrame, text: np.ndarray, page: np.ndarray) -> DataFr
         # Rounded, so that equal rows tie whatever the order of their sums.
         return pa.StructArray.from_arrays([pa.array(np.round(x, 5)) for x in found], ["by_text", "by_page"])
 
-    return features.select("doc_id", both("words.places", "words.times", "page").alias("x")).select("doc_id", "x.*")
+    return features.select("doc_id", "text_key", both("words.places", "words.times", "page").alias("x")).select("doc_id", "text_key", "x.*")
 
 
 def surest(odds: DataFrame, known: list[set[int]], good: float, taught: int) -> DataFrame:
@@ -194,13 +194,18 @@ def surest(odds: DataFrame, known: list[set[int]], good: float, taught: int) ->
         new = odds.where(~F.col("doc_id").isin(known[learner]))
         for label, doubt, many in ((0, by, int(taught * (1 - good))), (1, -by, int(taught * good))):
             first = new.where(doubt < -SURE).orderBy(doubt, F.xxhash64("doc_id"), "doc_id").limit(many)
-            picks.append(first.select("doc_id", F.lit(learner).alias("view"), F.lit(label).alias("label")))
+            picks.append(first.select("doc_id", "text_key", F.lit(learner).alias("view"), F.lit(label).alias("label")))
     return reduce(DataFrame.unionByName, picks)
 
 
-def co_train(sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: int = TAUGHT) -> CoTrained:
+def co_train(
+    sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: int = TAUGHT, among: DataFrame | None = None
+) -> CoTrained:
     """Train both views on the labelled ``sample`` and on what they teach each other from ``pool``.
 
+    ``among`` has the ``doc_id`` and ``text_key`` of those documents in ``pool`` that may be taught,
+    if not all. Then only odds are joined with it, and the features, far larger, stay where they are.
+
     A random third of the sample is kept for calibration. Each class needs a few rows. Training
     ends early when neither view has anything left to teach.
     """
@@ -218,9 +223,14 @@ def co_train(sample: pa.Table, pool: DataFrame, rounds: int = ROUNDS, taught: in
 
     for _ in range(rounds):
         weights = [trained(view) for view in (0, 1)]
-        picks = surest(stored(view_odds(pool, *weights), "view-odds"), known, good, taught)
-        # At most twice ``taught`` picks.
-        found = pool.join(F.broadcast(picks), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("view", "ascending")])
+        odds = view_odds(pool, *weights)
+        if among is not None:
+            odds = odds.join(among, ["doc_id", "text_key"])
+        picks = surest(stored(odds, "view-odds"), known, good, taught).distinct()
+        # At most twice ``taught`` picks; a document that ``pool`` has twice is learned once.
+        found = pool.join(F.broadcast(picks), ["doc_id", "text_key"]).groupBy("doc_id", "text_key", "view", "label")
+        found = found.agg(F.min(F.struct("page", "words")).alias("x")).select("doc_id", "view", "label", "x.*")
+        found = found.toArrow().sort_by([("doc_id", "ascending"), ("view", "ascending")])
         if not len(found):
             break
         for view, seen in enumerate(_matrices(found)):
@@ -244,9 +254,10 @@ def labelled_sample(features: DataFrame, labels: DataFrame, most: int = LABELLED
 
 
 def unlabelled_pool(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents without a label. Equal texts count once, so that copies don't crowd out others."""
+    """All documents without a label, ``doc_id`` first among ``features``. Equal texts count once, so that copies don't crowd out others."""
     others = features.where("doc_id is not null").join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
-    return others.groupBy("text_key").agg(F.min(F.struct("doc_id", "page", "words")).alias("x")).select("x.*")
+    columns = [c for c in features.columns if c != "text_key"]
+    return others.groupBy("text_key").agg(F.min(F.struct(*columns)).alias("x")).select("text_key", "x.*")
 
 
 def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
@@ -258,9 +269,9 @@ def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFr
     """
     key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
     features = stored(docs.select("doc_id", key, page_features().alias("page"), text_features("text").alias("words")), "features")
-    pool = stored(unlabelled_pool(features, labels), "unlabelled")
-    taught = min(TAUGHT, int(TAUGHT_SHARE * pool.count()))
-    model = co_train(labelled_sample(features, labels).toArrow(), pool, taught=taught)
+    others = stored(unlabelled_pool(features.select("doc_id", "text_key"), labels), "unlabelled")
+    taught = min(TAUGHT, int(TAUGHT_SHARE * others.count()))
+    model = co_train(labelled_sample(features, labels).toArrow(), features, taught=taught, among=others)
 
     @F.arrow_udf("text_score double, page_score double, score double")
     def scores(places: pa.Array, times: pa.Array, facts: pa.Array) -> pa.Array:
