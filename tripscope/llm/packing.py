@@ -34,6 +34,8 @@ LATIN_END = 0x250
 #: What keeps a word from being cut into runs of letters, digits and other signs: an apostrophe
 #: or special token may cross them, and some numerals and signs are told apart differently.
 AWKWARD = re.compile("['<\\s\u00b2\u00b3\u00b9\u00bc-\u00be]|[^\x00-\u024f]")
+#: Signs that often end a word and are cut off from it.
+ENDS = frozenset(".,;:!?")
 RUNS = re.compile("[^\\W\\d_]+|\\d|[\\W_]+")
 
 _loaded: dict[str, object] = {}
@@ -88,7 +90,9 @@ class WordTokens(dict):
 
     def _tokens(self, word: str) -> bytes:
         if word.isalpha() and (lower := word.lower()).isascii():
-            return _packed(map(_id, self.model.tokenize(lower)))
+            return _packed(map(_id, self.model.tokenize(word))) if word == lower else self[lower]
+        if word[-1:] in ENDS and (start := word[:-1]).isalpha() and start.isascii():
+            return self[start.lower()] + self[word[-1]]
         if ord(max(word, default=" ")) >= LATIN_END:
             return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if word.isalpha() and lower.isalpha():

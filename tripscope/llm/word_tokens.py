@@ -55,11 +55,8 @@ class TextTokens:
         found = words.flatten().dictionary_encode()
         if not len(found):
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
-        codes = found.indices.to_numpy()
         ids = list(map(self.words.__getitem__, found.dictionary.to_numpy(zero_copy_only=False)))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table = np.frombuffer(b"".join(ids), "<u4")
-        lengths = sizes[codes]
-        flat = table[spans((np.cumsum(sizes) - sizes)[codes], lengths)]
-        ends = np.r_[0, np.cumsum(lengths)][np.cumsum(counts)]
-        return flat, np.diff(ends, prepend=0)
+        flat = pa.array(ids, pa.large_binary()).take(found.indices)
+        offsets = np.frombuffer(flat.buffers()[1], np.int64, len(flat) + 1) // 4
+        ends = offsets[np.cumsum(counts)]
+        return np.frombuffer(flat.buffers()[2], "<u4", offsets[-1]), np.diff(ends, prepend=0)
