@@ -48,7 +48,7 @@ WINDOW_SIZE = "1 minute"
 SPLIT = T.StructType(
     [f for f in MESSAGE.fields if f.name in ("topic_partition", "msg_offset", "publish_time")]
     + TRIP.fields
-    + [T.StructField("raw", T.StringType()), T.StructField("reject_reason", T.StringType()), T.StructField("accepted", T.BooleanType())]
+    + [T.StructField("raw", T.StringType()), T.StructField("reject_reason", T.StringType())]
 )
 
 
@@ -161,13 +161,12 @@ def start_split_job(
 ) -> StreamingQuery:
     """Parse every message of a topic stream once and write the outcome to the split table.
 
-    Accepted trips and rejected messages are parts of one table, so that each micro-batch
-    commits both or neither.
+    Accepted trips and rejected messages lie in the same files, so that each micro-batch
+    commits both or neither, and no rows are sorted to part them.
     """
-    accepted = F.col("reject_reason").isNull()
-    parsed = parse_stream(messages).withColumns({"accepted": accepted, "raw": F.when(~accepted, F.col("raw"))})
+    parsed = parse_stream(messages).withColumn("raw", F.when(F.col("reject_reason").isNotNull(), F.col("raw")))
     writer = (
-        parsed.select(*SPLIT.names).writeStream.outputMode("append").partitionBy("accepted").format("parquet")
+        parsed.select(*SPLIT.names).writeStream.outputMode("append").format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint)
     )
     return (trigger or Trigger()).apply(writer).start()
